@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.sources.sinks import shared_dir
+
 
 def bipartite_components(
     edges: DataFrame, node: str, via: str, max_rounds: int = 200
@@ -24,6 +26,7 @@ def bipartite_components(
     ``via`` value, directly or through a chain.  Returns (node, component).  Only the
     number of changed labels reaches the driver each round.
     """
+    shared_dir(edges.sparkSession)
     links = edges.select(F.col(node).alias("n"), F.col(via).alias("v")).distinct()
     links = links.checkpoint(eager=True)
     labels = links.select("n").distinct().withColumn("label", F.col("n"))

@@ -11,10 +11,11 @@ from panelkit.sources.feeds import (
     table_path,
     typed,
 )
-from panelkit.sources.sinks import run_dir, shared_dir, write_extract, write_table
+from panelkit.sources.sinks import cut_lineage, run_dir, shared_dir, write_extract, write_table
 
 __all__ = [
     "HOSPITAL_DAILY",
+    "cut_lineage",
     "limit_rows",
     "read_feed",
     "read_lookup",

@@ -29,6 +29,16 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared checkpoint folder and return the reloaded frame.
+
+    Later stages read the saved partitions instead of recomputing the plan, and a lost
+    executor costs a re-read rather than a replay of the whole lineage.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under :func:`shared_dir` for one run of job ``name``."""
     return f"{shared_dir(spark)}/panelkit/{name}-{uuid.uuid4().hex[:12]}"
