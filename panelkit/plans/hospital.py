@@ -352,3 +352,7 @@ SELECT c.abbr,
 FROM (SELECT DISTINCT state AS abbr FROM hospital_daily) c
 LEFT JOIN state_names s ON upper(c.abbr) = upper(s.state_code)
 """
+
+NATIONAL_TOTALS_SQL = (
+    "SELECT date, " + ", ".join(CAPACITY_MEASURES) + " FROM (" + HOSPITAL_CAPACITY_SQL + ") WHERE abbr = 'US'"
+)

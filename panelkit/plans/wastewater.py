@@ -456,3 +456,5 @@ SELECT wwtp_jurisdiction, week_end, count(*) AS n_sites,
   count(CASE WHEN valid = 1 THEN 1 END) AS n_valid_sites, CAST(sum(pop) AS BIGINT) AS population_served
 FROM s GROUP BY 1, 2
 """
+
+DISTINCT_WASTEWATER_SQL = "SELECT DISTINCT * FROM wastewater"
