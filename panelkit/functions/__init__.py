@@ -10,6 +10,7 @@ from panelkit.functions.exprs import (
     available_capacity,
     composite_key,
     concat_label,
+    day_header_sql,
     lenient_sum,
     null_to_zero,
     pad_code,
@@ -29,6 +30,7 @@ __all__ = [
     "available_capacity",
     "composite_key",
     "concat_label",
+    "day_header_sql",
     "lenient_sum",
     "null_to_zero",
     "pad_code",

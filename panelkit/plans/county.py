@@ -11,15 +11,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelkit.functions import concat_label, pad_code, parse_day_header, rate_to_count, shift_date, to_day
+from panelkit.functions import concat_label, day_header_sql, pad_code, parse_day_header, rate_to_count, shift_date, to_day
 from panelkit.operators.aggregates import latest_date, with_total
 from panelkit.operators.calendar import calendar
 from panelkit.operators.filters import weekly_plus_latest
 from panelkit.operators.joins import small_side
-from panelkit.operators.reshape import day_columns, unpivot_dates
+from panelkit.operators.reshape import day_columns, sql_text, unpivot_dates
 from panelkit.operators.windows import fill_backward, fill_forward, lagged_pct_change, rolling_sum, series_window
 from panelkit.plans.wastewater import WASTEWATER_BY_COUNTY_SQL, wastewater_by_county
 from panelkit.sources import read_table, run_dir, write_table
@@ -165,14 +165,28 @@ def unpivoted_cases(wide: DataFrame) -> DataFrame:
 
 
 def long_cases(wide: DataFrame) -> DataFrame:
-    """The wide file as a long typed table: uid, normalised fips_code, date, cases."""
-    rows = unpivot_dates(wide, ["uid", "fips"], wide_day_columns(wide), "day_header", "cases")
-    return rows.select(
-        "uid",
-        pad_code("fips").alias("fips_code"),
-        parse_day_header("day_header").alias("date"),
-        F.col("cases").cast("bigint").alias("cases"),
+    """The wide file as a long typed table: uid, normalised fips_code, date, cases.
+
+    The code is normalised once per place before reshaping, and each header's date is
+    folded at planning time, so the per-row work is the reshape alone.
+    """
+    places = wide.select("uid", pad_code("fips").alias("fips_code"), *[F.col(f"`{c}`") for c in wide_day_columns(wide)])
+    rows = unpivot_dates(
+        places,
+        ["uid", "fips_code"],
+        wide_day_columns(wide),
+        "day_header",
+        "cases",
+        header_fields={"date": day_header_sql("{h}")},
     )
+    return rows.select("uid", "fips_code", "date", F.col("cases").cast("bigint").alias("cases"))
+
+
+def first_header_date(wide: DataFrame) -> Column:
+    """The earliest date named by a day header: where every place's long series starts
+    (the reshape gives each place a row for every header)."""
+    dates = [day_header_sql(sql_text(c)) for c in wide_day_columns(wide)]
+    return F.expr("least(" + ", ".join(dates) + ")") if dates else F.lit(None).cast("date")
 
 
 def day_headers(wide: DataFrame) -> DataFrame:
@@ -201,7 +215,9 @@ def weekly_county_cases(wide: DataFrame, as_of: str = CASES_AS_OF) -> DataFrame:
     daily = rows.select("fips_code", "date", "uid", inc.alias("increment"))
     weekly = daily.select("fips_code", "date", rolling_sum("increment", w).alias("new_cases"))
     saturdays = weekly.where(F.dayofweek("date") == F.lit(7))
-    spine = calendar(rows.select("fips_code", "date"), ["fips_code"], "date", as_of, weekday=7)
+    places = wide.select(pad_code("fips").alias("fips_code")).where(F.col("fips_code").isNotNull()).distinct()
+    starts = places.select("fips_code", first_header_date(wide).alias("date"))
+    spine = calendar(starts, ["fips_code"], "date", as_of, weekday=7)
     out = spine.join(saturdays, ["fips_code", "date"], "full")
     return out.select("date", "fips_code", F.col("new_cases").cast("bigint").alias("new_cases"))
 
