@@ -239,9 +239,8 @@ def site_county_links(wastewater: DataFrame) -> DataFrame:
     parts = wastewater.where(F.col("county_fips").isNotNull()).select(
         "key_plot_id", F.explode(F.split("county_fips", ",")).alias("part")
     )
-    code = pad_code(F.trim(F.col("part")))
-    links = parts.select(code.alias("county_fips"), "key_plot_id").where(F.length("county_fips") > 0)
-    return links.distinct()
+    parts = parts.select("key_plot_id", F.trim(F.col("part")).alias("part")).where(F.length("part") > 0)
+    return parts.select(pad_code("part").alias("county_fips"), "key_plot_id").distinct()
 
 
 def sewershed_components(wastewater: DataFrame) -> DataFrame:
