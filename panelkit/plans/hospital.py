@@ -258,17 +258,20 @@ SELECT u.date, u.abbr,
 FROM u LEFT JOIN state_names s ON upper(u.abbr) = upper(s.state_code)
 """
 
+# Copies of a row share date and code, so the lag is taken by row position: both
+# windows order by one row number, as a single sorted pass does.
 STATE_ADMISSIONS_TREND_SQL = (
     "WITH cap AS (" + HOSPITAL_CAPACITY_SQL + """),
-m AS (
-  SELECT date, abbr, State,
+n AS (
+  SELECT *, row_number() OVER (PARTITION BY State ORDER BY date, abbr NULLS LAST) AS rn FROM cap
+), m AS (
+  SELECT date, abbr, State, rn,
     CASE WHEN count(previous_day_hospitalizations) OVER w7 = 7
          THEN avg(previous_day_hospitalizations) OVER w7 END AS admissions_7day_avg
-  FROM cap
-  WINDOW w7 AS (PARTITION BY State ORDER BY date, abbr NULLS LAST
-                ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+  FROM n
+  WINDOW w7 AS (PARTITION BY State ORDER BY rn ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
 ), c AS (
-  SELECT *, lag(admissions_7day_avg, 7) OVER (PARTITION BY State ORDER BY date, abbr NULLS LAST) AS prev
+  SELECT *, lag(admissions_7day_avg, 7) OVER (PARTITION BY State ORDER BY rn) AS prev
   FROM m
 )
 SELECT date, abbr, State, admissions_7day_avg,
@@ -324,10 +327,11 @@ ROLLING_SUM_SQL = (
 )
 
 PCT_CHANGE_SMOOTHED_SQL = (
-    "WITH m AS (SELECT state, date, CASE WHEN count(value) OVER w = 7 THEN avg(value) OVER w END AS mean_7 FROM ("
+    "WITH n AS (SELECT *, row_number() OVER (PARTITION BY state ORDER BY date) AS rn FROM ("
     + _ADMISSIONS_ROWS
-    + """) WINDOW w AS (PARTITION BY state ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)),
-l AS (SELECT *, lag(mean_7, 7) OVER (PARTITION BY state ORDER BY date) AS prev FROM m)
+    + """)), m AS (SELECT state, date, rn, CASE WHEN count(value) OVER w = 7 THEN avg(value) OVER w END AS mean_7
+  FROM n WINDOW w AS (PARTITION BY state ORDER BY rn ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)),
+l AS (SELECT *, lag(mean_7, 7) OVER (PARTITION BY state ORDER BY rn) AS prev FROM m)
 SELECT state, date, mean_7, CASE WHEN prev <> 0 THEN 100.0 * (mean_7 - prev) / prev END AS pct_change FROM l
 """
 )

@@ -200,11 +200,13 @@ hd AS (
   SELECT hdw.*, t.weekly_test_positivity, t.weekly_tests, c.new_cases
   FROM hdw LEFT JOIN t ON hdw.date = t.date AND hdw.State = t.State
   LEFT JOIN c ON hdw.date = c.date AND hdw.State = c.State
+), n AS (
+  SELECT *, row_number() OVER (PARTITION BY State ORDER BY date, abbr NULLS LAST) AS rn FROM p
 ), m AS (
   SELECT *, CASE WHEN count(previous_day_hospitalizations) OVER w7 = 7 THEN avg(previous_day_hospitalizations) OVER w7 END AS mean7
-  FROM p WINDOW w7 AS (PARTITION BY State ORDER BY date, abbr NULLS LAST ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+  FROM n WINDOW w7 AS (PARTITION BY State ORDER BY rn ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
 ), l AS (
-  SELECT *, lag(mean7, 7) OVER (PARTITION BY State ORDER BY date, abbr NULLS LAST) AS prev FROM m
+  SELECT *, lag(mean7, 7) OVER (PARTITION BY State ORDER BY rn) AS prev FROM m
 )
 SELECT date, State, inpatient_beds, inpatient_beds_used, inpatient_beds - inpatient_beds_used AS inpatient_beds_available,
   inpatient_beds_used_covid, total_staffed_adult_icu_beds, staffed_adult_icu_bed_occupancy,
