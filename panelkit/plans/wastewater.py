@@ -20,7 +20,7 @@ from panelkit.operators.filters import is_valid_percentile, valid_range
 from panelkit.operators.graph import bipartite_components
 from panelkit.operators.joins import small_side
 from panelkit.operators.windows import fill_backward, fill_forward
-from panelkit.sources import read_table, run_dir, write_table
+from panelkit.sources import limit_rows, read_table, run_dir, write_table
 
 PERCENTILE_MAX = 100.0
 # City programmes that report apart from their state (exact match).
@@ -169,10 +169,13 @@ def filled_change(wastewater: DataFrame, direction: str) -> DataFrame:
 
 def capped_rows(wastewater: DataFrame, n: int = FEED_ROW_CAP) -> DataFrame:
     """The first ``n`` rows by site, sample date and percentile (NULL last)."""
-    ordered = wastewater.orderBy(
-        F.col("key_plot_id").asc_nulls_last(), F.col("date_end").asc_nulls_last(), F.col("percentile").asc_nulls_last()
-    )
-    return ordered.limit(n).select("key_plot_id", to_day("date_end").alias("date"), "percentile")
+    rows = wastewater.select("key_plot_id", "date_end", "percentile")
+    order = [
+        F.col("key_plot_id").asc_nulls_last(),
+        F.col("date_end").asc_nulls_last(),
+        F.col("percentile").asc_nulls_last(),
+    ]
+    return limit_rows(rows, n, order).select("key_plot_id", to_day("date_end").alias("date"), "percentile")
 
 
 def quarantine_reason() -> Column:

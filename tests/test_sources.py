@@ -75,3 +75,14 @@ def test_limit_rows_takes_first_in_order(spark):
     df = spark.createDataFrame([(3, None), (1, 2.0), (1, None), (2, 1.0)], "k int, p double")
     got = [tuple(r) for r in limit_rows(df, 3, [F.col("k"), F.col("p").asc_nulls_last()]).collect()]
     assert got == [(1, 2.0), (1, None), (2, 1.0)]
+
+
+def test_large_limit_uses_partition_offsets_and_matches_top_k(spark):
+    df = spark.range(0, 5000).select(
+        (F.col("id") % 97).alias("k"), F.when(F.col("id") % 5 == 0, None).otherwise(F.col("id")).alias("p")
+    )
+    order = [F.col("k"), F.col("p").asc_nulls_last()]
+    small = limit_rows(df, 1234, order, top_k_max=10_000)
+    large = limit_rows(df, 1234, order, top_k_max=10)
+    assert large.count() == 1234
+    assert large.exceptAll(small).count() == 0 and small.exceptAll(large).count() == 0
