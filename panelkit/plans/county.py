@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelkit.functions import concat_label, day_header_sql, pad_code, parse_day_header, rate_to_count, shift_date, to_day
+from panelkit.functions import concat_label, pad_code, parse_day_header, rate_to_count, shift_date, to_day
 from panelkit.operators.aggregates import latest_date, with_total
 from panelkit.operators.calendar import calendar
 from panelkit.operators.filters import weekly_plus_latest
@@ -164,29 +164,34 @@ def unpivoted_cases(wide: DataFrame) -> DataFrame:
     return unpivot_dates(wide, ["uid"], wide_day_columns(wide), "day_header", "cases")
 
 
-def long_cases(wide: DataFrame) -> DataFrame:
-    """The wide file as a long typed table: uid, normalised fips_code, date, cases.
+def header_dates(wide: DataFrame) -> DataFrame:
+    """One row per day column of the file: its header and the date it names.
 
-    The code is normalised once per place before reshaping, and each header's date is
-    folded at planning time, so the per-row work is the reshape alone.
+    Built from the file's schema, so it has one row per column whatever the number of
+    places; it is the small side of the header join in :func:`long_cases`.
     """
-    places = wide.select("uid", pad_code("fips").alias("fips_code"), *[F.col(f"`{c}`") for c in wide_day_columns(wide)])
-    rows = unpivot_dates(
-        places,
-        ["uid", "fips_code"],
-        wide_day_columns(wide),
-        "day_header",
-        "cases",
-        header_fields={"date": day_header_sql("{h}")},
-    )
-    return rows.select("uid", "fips_code", "date", F.col("cases").cast("bigint").alias("cases"))
+    headers = wide_day_columns(wide)
+    listed = "array(" + ", ".join(sql_text(h) for h in headers) + ")"
+    table = wide.sparkSession.range(len(headers)).selectExpr(f"element_at({listed}, CAST(id + 1 AS INT)) AS day_header")
+    return table.select("day_header", parse_day_header("day_header").alias("date"))
 
 
-def first_header_date(wide: DataFrame) -> Column:
-    """The earliest date named by a day header: where every place's long series starts
-    (the reshape gives each place a row for every header)."""
-    dates = [day_header_sql(sql_text(c)) for c in wide_day_columns(wide)]
-    return F.expr("least(" + ", ".join(dates) + ")") if dates else F.lit(None).cast("date")
+def long_cases(wide: DataFrame, spread_by: str = "fips_code") -> DataFrame:
+    """The wide file as a long typed table: uid, normalised fips_code, date, cases.
+
+    Each place row becomes one row per day column, so the output is over a thousand
+    times the input.  The place rows are therefore hash-partitioned by ``spread_by``
+    before the reshape: the reshape runs in parallel, and a later per-place window on
+    that column reuses the partitioning instead of shuffling the long rows.  Codes are
+    normalised once per place, and each header is parsed once and attached by a
+    broadcast join.
+    """
+    places = wide.withColumn("fips_code", pad_code("fips"))
+    parts = int(wide.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    places = places.repartition(parts, spread_by)
+    rows = unpivot_dates(places, ["uid", "fips_code"], wide_day_columns(wide), "day_header", "cases")
+    dated = rows.join(F.broadcast(header_dates(wide)), "day_header", "left")
+    return dated.select("uid", "fips_code", "date", F.col("cases").cast("bigint").alias("cases"))
 
 
 def day_headers(wide: DataFrame) -> DataFrame:
@@ -197,7 +202,7 @@ def day_headers(wide: DataFrame) -> DataFrame:
 
 def daily_increments(wide: DataFrame) -> DataFrame:
     """Daily new cases per place: first difference of the cumulative series."""
-    rows = long_cases(wide).select("uid", "date", "cases")
+    rows = long_cases(wide, spread_by="uid").select("uid", "date", "cases")
     w = series_window(["uid"], ["date"])
     return rows.withColumn("increment", F.col("cases") - F.lag("cases", 1).over(w))
 
@@ -216,7 +221,9 @@ def weekly_county_cases(wide: DataFrame, as_of: str = CASES_AS_OF) -> DataFrame:
     weekly = daily.select("fips_code", "date", rolling_sum("increment", w).alias("new_cases"))
     saturdays = weekly.where(F.dayofweek("date") == F.lit(7))
     places = wide.select(pad_code("fips").alias("fips_code")).where(F.col("fips_code").isNotNull()).distinct()
-    starts = places.select("fips_code", first_header_date(wide).alias("date"))
+    # Every place has a row for every header, so each series starts on the earliest header date.
+    first = header_dates(wide).agg(F.min("date")).scalar()
+    starts = places.select("fips_code", first.alias("date"))
     spine = calendar(starts, ["fips_code"], "date", as_of, weekday=7)
     out = spine.join(saturdays, ["fips_code", "date"], "full")
     return out.select("date", "fips_code", F.col("new_cases").cast("bigint").alias("new_cases"))
