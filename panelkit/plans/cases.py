@@ -63,6 +63,27 @@ def known_code_rows(cases: DataFrame, states: DataFrame) -> DataFrame:
     return named.select("state", "state_name", to_day("end_date").alias("date"), "new_cases")
 
 
+def national_two_stage(cases: DataFrame) -> DataFrame:
+    """National weekly cases re-summed from per-code sums (New York City folded into New
+    York first); strict sums compose, so NULL anywhere below gives NULL."""
+    per_code = merged_cases(cases)
+    return per_code.groupBy("date").agg(strict_sum("new_cases").cast("bigint").alias("new_cases"))
+
+
+def recoded_codes(cases: DataFrame) -> DataFrame:
+    """Every distinct jurisdiction code with the code it is counted under."""
+    codes = cases.select("state").distinct()
+    return codes.select("state", recode("state", CITY_CODES).alias("counted_as"))
+
+
+def run_agg_two_stage(spark: SparkSession, root: str) -> DataFrame:
+    return national_two_stage(read_table(spark, root, "state_cases"))
+
+
+def run_recode_values(spark: SparkSession, root: str) -> DataFrame:
+    return recoded_codes(read_table(spark, root, "state_cases"))
+
+
 def run_weekly_state_cases(spark: SparkSession, root: str) -> DataFrame:
     return weekly_state_cases(read_table(spark, root, "state_cases"), read_table(spark, root, "state_names"))
 
@@ -101,3 +122,13 @@ JOIN_KNOWN_CODES_SQL = """
 SELECT c.state, s.state_name, CAST(c.end_date AS DATE) AS date, c.new_cases
 FROM state_cases c JOIN state_names s ON upper(c.state) = upper(s.state_code)
 """
+
+AGG_TWO_STAGE_SQL = (
+    "SELECT date, CAST(CASE WHEN count(new_cases) = count(*) THEN sum(new_cases) END AS BIGINT) AS new_cases FROM ("
+    + AGG_MERGE_REGIONS_SQL
+    + ") GROUP BY date"
+)
+
+RECODE_VALUES_SQL = """
+SELECT state, CASE WHEN state = 'NYC' THEN 'NY' ELSE state END AS counted_as FROM (SELECT DISTINCT state FROM state_cases)
+"""

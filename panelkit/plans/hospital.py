@@ -360,3 +360,60 @@ LEFT JOIN state_names s ON upper(c.abbr) = upper(s.state_code)
 NATIONAL_TOTALS_SQL = (
     "SELECT date, " + ", ".join(CAPACITY_MEASURES) + " FROM (" + HOSPITAL_CAPACITY_SQL + ") WHERE abbr = 'US'"
 )
+
+
+def capacity_with_cases(capacity: DataFrame, cases: DataFrame) -> DataFrame:
+    """Capacity rows with the week's new cases attached where a case row has the same
+    date and place; adds no rows."""
+    from panelkit.operators.joins import enrich
+
+    return enrich(capacity, cases, [("date", "date"), ("State", "State")])
+
+
+def rows_with_national(hospital: DataFrame) -> DataFrame:
+    """Jurisdiction rows and national rows stacked by column name (the national frame
+    lists its columns in another order)."""
+    rows = daily_rows(hospital)
+    nation = national_totals(rows).withColumn("abbr", F.lit(NATIONAL_CODE))
+    return rows.unionByName(nation.select("abbr", *reversed(nation.columns[:-1])))
+
+
+def capacity_keys(capacity: DataFrame) -> DataFrame:
+    """Distinct (date, place) of the capacity table with their text key ('NA' for a
+    missing place), the key the published dashboard joins on."""
+    from panelkit.functions import composite_key
+
+    keys = capacity.select("date", "State").distinct()
+    return keys.select("date", "State", composite_key("date", "State").alias("key"))
+
+
+def run_union_by_name(spark: SparkSession, root: str) -> DataFrame:
+    return rows_with_national(read_table(spark, root, "hospital_daily"))
+
+
+def run_composite_key(spark: SparkSession, root: str) -> DataFrame:
+    return capacity_keys(run_hospital_capacity(spark, root))
+
+
+def run_filter_date_range(spark: SparkSession, root: str) -> DataFrame:
+    return daily_rows(read_table(spark, root, "hospital_daily")).select("date", "abbr", "previous_day_hospitalizations")
+
+
+UNION_BY_NAME_SQL = (
+    HOSPITAL_CAPACITY_SQL.split("), u AS (")[0]
+    + """)
+SELECT * FROM h UNION ALL SELECT * FROM nat
+"""
+)
+
+COMPOSITE_KEY_SQL = (
+    "SELECT date, State, strftime(date, '%Y-%m-%d') || ' ' || coalesce(State, 'NA') AS key FROM (SELECT DISTINCT date, State FROM ("
+    + HOSPITAL_CAPACITY_SQL
+    + "))"
+)
+
+FILTER_DATE_RANGE_SQL = """
+SELECT CAST(date AS DATE) AS date, state AS abbr,
+  previous_day_admission_adult_covid_confirmed + previous_day_admission_pediatric_covid_confirmed AS previous_day_hospitalizations
+FROM hospital_daily WHERE CAST(date AS DATE) >= DATE '2020-07-31'
+"""

@@ -154,3 +154,22 @@ RESPIRATORY_EXTRACT_SQL = (
     " max(CASE WHEN surveillance_network = 'Combined' THEN coalesce(weekly_rate, 0.0) END) AS \"Combined\""
     " FROM (" + _PROJECTED + ") GROUP BY ALL"
 )
+
+
+def written_extract(respiratory: DataFrame, path: str) -> DataFrame:
+    """Write the respiratory extract as CSV to ``path`` and read it back under the
+    extract's own schema: the values a dashboard loading the file will see."""
+    from panelkit.sources import write_extract
+
+    extract = respiratory_extract(respiratory)
+    write_extract(extract, path, [F.col(c).asc_nulls_last() for c in STRATA])
+    return respiratory.sparkSession.read.csv(path, header=True, schema=extract.schema, enforceSchema=False)
+
+
+def run_sink_csv_extract(spark: SparkSession, root: str) -> DataFrame:
+    from panelkit.sources import run_dir
+
+    return written_extract(read_table(spark, root, "respiratory"), run_dir(spark, "sink_csv_extract"))
+
+
+SINK_CSV_EXTRACT_SQL = RESPIRATORY_EXTRACT_SQL

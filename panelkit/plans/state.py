@@ -235,3 +235,17 @@ STATE_EXTRACT_SQL = (
     + ", ".join(f'{c} AS "{label}"' for c, label in list(STATE_EXTRACT_LABELS.items())[2:])
     + "\nFROM p WHERE dayofweek(date) = 6 OR date = (SELECT max(CAST(date_end AS DATE)) FROM wastewater)"
 )
+
+JOIN_LEFT_ENRICH_SQL = (
+    "WITH h AS (" + HOSPITAL_CAPACITY_SQL + "), c AS (" + WEEKLY_STATE_CASES_SQL + """)
+SELECT h.*, c.new_cases FROM h LEFT JOIN c ON h.date = c.date AND h.State = c.State
+"""
+)
+
+
+def run_join_left_enrich(spark: SparkSession, root: str) -> DataFrame:
+    from panelkit.plans.hospital import capacity_with_cases, run_hospital_capacity
+
+    states = read_table(spark, root, "state_names")
+    capacity = run_hospital_capacity(spark, root)
+    return capacity_with_cases(capacity, weekly_state_cases(read_table(spark, root, "state_cases"), states))
