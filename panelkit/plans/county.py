@@ -279,7 +279,8 @@ def county_feed_coverage(
     flags = [f for _, _, f in feeds]
     parts = []
     for df, col, flag in feeds:
-        codes = df.select(pad_code(col).alias("fips_code")).where(F.col("fips_code").isNotNull()).distinct()
+        published = df.select(F.col(col).alias("raw")).where(F.col("raw").isNotNull()).distinct()
+        codes = published.select(pad_code("raw").alias("fips_code")).distinct()
         parts.append(codes.select("fips_code", *[F.lit(f == flag).alias(f) for f in flags]))
     union = parts[0]
     for p in parts[1:]:

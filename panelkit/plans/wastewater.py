@@ -117,14 +117,16 @@ def wastewater_by_county(wastewater: DataFrame, site_county: DataFrame) -> DataF
     its rows would.
     """
     rows = valid_rows(wastewater).select(
-        "key_plot_id", to_day("date_end").alias("date"), pad_code("county_fips").alias("code"), "ptc_15d", "percentile"
+        "key_plot_id", to_day("date_end").alias("date"), "county_fips", "ptc_15d", "percentile"
     )
-    partial = rows.groupBy("key_plot_id", "date", "code").agg(
+    # Grouping by the code as published and normalising it afterwards gives the same
+    # groups (normalising is a function of the text) with one evaluation per group.
+    partial = rows.groupBy("key_plot_id", "date", "county_fips").agg(
         F.sum("ptc_15d").alias("s_ptc"),
         F.count("ptc_15d").alias("n_ptc"),
         F.sum("percentile").alias("s_pct"),
         F.count("percentile").alias("n_pct"),
-    )
+    ).withColumn("code", pad_code("county_fips"))
     lk = small_side(site_county.select(F.col("key_plot_id").alias("__site"), "sup_fips"))
     joined = partial.join(lk, partial["key_plot_id"] == lk["__site"], "left")
     county = F.coalesce("code", "sup_fips").alias("countyfips_wastewater")
@@ -239,9 +241,8 @@ def monthly_median(wastewater: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 def site_county_links(wastewater: DataFrame) -> DataFrame:
     """Distinct (county, site) links: every county named in a site's code list."""
-    parts = wastewater.where(F.col("county_fips").isNotNull()).select(
-        "key_plot_id", F.explode(F.split("county_fips", ",")).alias("part")
-    )
+    published = wastewater.where(F.col("county_fips").isNotNull()).select("key_plot_id", "county_fips").distinct()
+    parts = published.select("key_plot_id", F.explode(F.split("county_fips", ",")).alias("part"))
     parts = parts.select("key_plot_id", F.trim(F.col("part")).alias("part")).where(F.length("part") > 0)
     return parts.select(pad_code("part").alias("county_fips"), "key_plot_id").distinct()
 
