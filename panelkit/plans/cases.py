@@ -48,13 +48,15 @@ def weekly_state_cases(cases: DataFrame, states: DataFrame, shift_days: int = RE
     both = with_total(
         rows, ["date"], "code", [strict_sum("new_cases").cast("bigint").alias("new_cases")], flag_col="is_total"
     )
-    totals = both.where(F.col("is_total")).select(
-        shift_date("date", shift_days).alias("date"), F.lit(NATION).alias("State"), "new_cases"
+    # One pass over the aggregate: totals keep their rows, codes keep theirs only when
+    # the state dimension names them.
+    named = name_codes(both, "code", states, "state_code", "state_name", "State")
+    kept = named.where(F.col("is_total") | F.col("State").isNotNull())
+    return kept.select(
+        shift_date("date", shift_days).alias("date"),
+        F.when(F.col("is_total"), F.lit(NATION)).otherwise(F.col("State")).alias("State"),
+        "new_cases",
     )
-    per_code = both.where(~F.col("is_total"))
-    named = name_codes(per_code, "code", states, "state_code", "state_name", "State", drop_unknown=True)
-    state_rows = named.select(shift_date("date", shift_days).alias("date"), "State", "new_cases")
-    return state_rows.unionByName(totals)
 
 
 def known_code_rows(cases: DataFrame, states: DataFrame) -> DataFrame:
