@@ -3,8 +3,8 @@ wide cumulative-case file, and the county panel and extract that align them with
 county wastewater.
 
 County codes arrive in several spellings (``6037``, ``6037.0``, ``06037``); they are
-normalised with :func:`panelkit.functions.pad_code` wherever a contract says so, and
-kept as read where the reports keep them as read.
+normalised with :func:`panelkit.functions.pad_code` where feeds are matched on them,
+and kept as read where the reports publish them as read.
 """
 
 from __future__ import annotations
