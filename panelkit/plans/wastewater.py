@@ -461,3 +461,30 @@ FROM s GROUP BY 1, 2
 """
 
 DISTINCT_WASTEWATER_SQL = "SELECT DISTINCT * FROM wastewater"
+
+_PAD_PART = _PAD.format(c="trim(part)")
+
+SEWERSHED_COMPONENTS_SQL = (
+    """
+WITH RECURSIVE links AS (
+  SELECT DISTINCT """
+    + _PAD_PART
+    + """ AS c, key_plot_id AS s
+  FROM (SELECT key_plot_id, unnest(string_split(county_fips, ',')) AS part FROM wastewater WHERE county_fips IS NOT NULL)
+  WHERE length(trim(part)) > 0
+), pairs AS (
+  SELECT DISTINCT a.c AS c1, b.c AS c2 FROM links a JOIN links b ON a.s = b.s
+), reach(c, r) AS (
+  SELECT c1, c2 FROM pairs
+  UNION
+  SELECT reach.c, pairs.c2 FROM reach JOIN pairs ON reach.r = pairs.c1
+), comp AS (
+  SELECT c AS county_fips, min(r) AS component FROM reach GROUP BY c
+), sizes AS (
+  SELECT comp.component, count(DISTINCT comp.county_fips) AS n_counties, count(DISTINCT links.s) AS n_sites
+  FROM comp JOIN links ON links.c = comp.county_fips GROUP BY comp.component
+)
+SELECT comp.county_fips, comp.component, sizes.n_counties, sizes.n_sites
+FROM comp JOIN sizes USING (component)
+"""
+)
