@@ -134,3 +134,17 @@ AGG_TWO_STAGE_SQL = (
 RECODE_VALUES_SQL = """
 SELECT state, CASE WHEN state = 'NYC' THEN 'NY' ELSE state END AS counted_as FROM (SELECT DISTINCT state FROM state_cases)
 """
+
+
+def reported_weeks(cases: DataFrame, shift_days: int = REPORT_SHIFT_DAYS) -> DataFrame:
+    """Each distinct reporting week end with the date the reports are dated by: a fixed
+    shift, not a snap to a weekday."""
+    weeks = cases.select(to_day("end_date").alias("end_date")).distinct()
+    return weeks.select("end_date", shift_date("end_date", shift_days).alias("reported"))
+
+
+def run_shift_date(spark: SparkSession, root: str) -> DataFrame:
+    return reported_weeks(read_table(spark, root, "state_cases"))
+
+
+SHIFT_DATE_SQL = "SELECT end_date, CAST(end_date + 3 AS DATE) AS reported FROM (SELECT DISTINCT CAST(end_date AS DATE) AS end_date FROM state_cases)"

@@ -132,3 +132,21 @@ g AS (
 )
 SELECT date, us_deaths, parts_sum, n_suppressed, us_deaths - parts_sum AS difference FROM g
 """
+
+
+def shared_names(deaths: DataFrame) -> DataFrame:
+    """The death feed's columns under the names the state panel shares."""
+    return deaths.select(
+        to_day("data_period_end").alias("date"), "jurisdiction_residence", "group", "covid_deaths", "covid_pct_of_total"
+    ).withColumnsRenamed({"jurisdiction_residence": "place", "covid_deaths": "weekly_covid_deaths"})
+
+
+def run_rename_columns(spark: SparkSession, root: str) -> DataFrame:
+    return shared_names(read_table(spark, root, "death_counts"))
+
+
+RENAME_COLUMNS_SQL = """
+SELECT CAST(data_period_end AS DATE) AS date, jurisdiction_residence AS place, "group",
+  covid_deaths AS weekly_covid_deaths, covid_pct_of_total
+FROM death_counts
+"""

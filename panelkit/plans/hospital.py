@@ -417,3 +417,60 @@ SELECT CAST(date AS DATE) AS date, state AS abbr,
   previous_day_admission_adult_covid_confirmed + previous_day_admission_pediatric_covid_confirmed AS previous_day_hospitalizations
 FROM hospital_daily WHERE CAST(date AS DATE) >= DATE '2020-07-31'
 """
+
+
+def capacity_columns(hospital: DataFrame) -> DataFrame:
+    """The capacity feed narrowed to the columns the state extract uses, in its order."""
+    return hospital.select("state", to_day("date").alias("date"), *CAPACITY_MEASURES[:-1], ADULT, PEDIATRIC)
+
+
+def derived_measures(hospital: DataFrame) -> DataFrame:
+    """Per hospital row: total admissions (adult + pediatric, NULL if either is missing),
+    free inpatient and ICU beds (may be negative), and the weekday (Sunday = 1)."""
+    from panelkit.functions import available_capacity
+
+    return hospital.select(
+        "state",
+        to_day("date").alias("date"),
+        add_measures(ADULT, PEDIATRIC).alias("admissions"),
+        available_capacity("inpatient_beds", "inpatient_beds_used").alias("inpatient_beds_available"),
+        available_capacity("total_staffed_adult_icu_beds", "staffed_adult_icu_bed_occupancy").alias("icu_beds_available"),
+        F.dayofweek(to_day("date")).alias("weekday"),
+    )
+
+
+def run_project_columns(spark: SparkSession, root: str) -> DataFrame:
+    return capacity_columns(read_table(spark, root, "hospital_daily"))
+
+
+def run_add_measures(spark: SparkSession, root: str) -> DataFrame:
+    return derived_measures(read_table(spark, root, "hospital_daily")).select("state", "date", "admissions")
+
+
+def run_available_capacity(spark: SparkSession, root: str) -> DataFrame:
+    return derived_measures(read_table(spark, root, "hospital_daily")).select(
+        "state", "date", "inpatient_beds_available", "icu_beds_available"
+    )
+
+
+def run_day_of_week(spark: SparkSession, root: str) -> DataFrame:
+    return derived_measures(read_table(spark, root, "hospital_daily")).select("date", "weekday").distinct()
+
+
+PROJECT_COLUMNS_SQL = (
+    "SELECT state, CAST(date AS DATE) AS date, "
+    + ", ".join(CAPACITY_MEASURES[:-1] + [ADULT, PEDIATRIC])
+    + " FROM hospital_daily"
+)
+
+ADD_MEASURES_SQL = f"SELECT state, CAST(date AS DATE) AS date, {ADULT} + {PEDIATRIC} AS admissions FROM hospital_daily"
+
+AVAILABLE_CAPACITY_SQL = """
+SELECT state, CAST(date AS DATE) AS date, inpatient_beds - inpatient_beds_used AS inpatient_beds_available,
+  total_staffed_adult_icu_beds - staffed_adult_icu_bed_occupancy AS icu_beds_available
+FROM hospital_daily
+"""
+
+DAY_OF_WEEK_SQL = """
+SELECT DISTINCT CAST(date AS DATE) AS date, CAST(dayofweek(CAST(date AS DATE)) + 1 AS INTEGER) AS weekday FROM hospital_daily
+"""

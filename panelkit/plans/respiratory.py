@@ -173,3 +173,18 @@ def run_sink_csv_extract(spark: SparkSession, root: str) -> DataFrame:
 
 
 SINK_CSV_EXTRACT_SQL = RESPIRATORY_EXTRACT_SQL
+
+
+def zero_filled(respiratory: DataFrame) -> DataFrame:
+    """The extract's rows with an empty reported rate read as 0."""
+    return projected(respiratory).withColumn("weekly_rate", null_to_zero("weekly_rate"))
+
+
+def run_null_to_zero(spark: SparkSession, root: str) -> DataFrame:
+    return zero_filled(read_table(spark, root, "respiratory"))
+
+
+NULL_TO_ZERO_SQL = (
+    "SELECT week_ending_date, age_group, sex, race_ethnicity, site, surveillance_network,"
+    " coalesce(weekly_rate, 0.0) AS weekly_rate FROM (" + _PROJECTED + ")"
+)

@@ -249,3 +249,25 @@ def run_join_left_enrich(spark: SparkSession, root: str) -> DataFrame:
     states = read_table(spark, root, "state_names")
     capacity = run_hospital_capacity(spark, root)
     return capacity_with_cases(capacity, weekly_state_cases(read_table(spark, root, "state_cases"), states))
+
+
+def labelled_panel(panel: DataFrame) -> DataFrame:
+    """Every state panel row under its presentation headers."""
+    return panel.select(*[F.col(c).alias(label) for c, label in STATE_EXTRACT_LABELS.items()])
+
+
+def run_display_labels(spark: SparkSession, root: str) -> DataFrame:
+    return labelled_panel(build_state_panel(spark, root))
+
+
+def run_coalesce_columns(spark: SparkSession, root: str) -> DataFrame:
+    return run_join_full_panel(spark, root).select("date", "place")
+
+
+DISPLAY_LABELS_SQL = (
+    "WITH p AS (" + STATE_PANEL_SQL + ")\nSELECT date, State, "
+    + ", ".join(f'{c} AS "{label}"' for c, label in list(STATE_EXTRACT_LABELS.items())[2:])
+    + "\nFROM p"
+)
+
+COALESCE_COLUMNS_SQL = "SELECT date, place FROM (" + JOIN_FULL_PANEL_SQL + ")"

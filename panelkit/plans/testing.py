@@ -121,3 +121,34 @@ SELECT level, date, count(DISTINCT posted) AS n_postings,
   max(CASE WHEN rl = 1 THEN percent_pos END) - max(CASE WHEN rf = 1 THEN percent_pos END) AS revision
 FROM r GROUP BY level, date
 """
+
+
+def national_rows(testing: DataFrame) -> DataFrame:
+    """Every posting of the national level (exact, case-sensitive match), with the
+    posting reduced to its date."""
+    rows = testing.where(F.col("level") == F.lit(NATIONAL_LEVEL))
+    return rows.select(
+        to_day("mmwrweek_end").alias("date"), to_day("posted").alias("posted"), "percent_pos", "number_tested"
+    )
+
+
+def run_filter_equals(spark: SparkSession, root: str) -> DataFrame:
+    return national_rows(read_table(spark, root, "test_positivity"))
+
+
+def run_cast_to_date(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "test_positivity").select(F.col("posted"), to_day("posted").alias("posted_date")).distinct()
+
+
+def run_constant_column(spark: SparkSession, root: str) -> DataFrame:
+    return national_testing(read_table(spark, root, "test_positivity")).select("date", "State")
+
+
+FILTER_EQUALS_SQL = """
+SELECT CAST(mmwrweek_end AS DATE) AS date, CAST(posted AS DATE) AS posted, percent_pos, number_tested
+FROM test_positivity WHERE level = 'National'
+"""
+
+CAST_TO_DATE_SQL = "SELECT DISTINCT posted, CAST(posted AS DATE) AS posted_date FROM test_positivity"
+
+CONSTANT_COLUMN_SQL = "SELECT date, State FROM (" + NATIONAL_TESTING_SQL + ")"

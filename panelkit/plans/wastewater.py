@@ -488,3 +488,51 @@ SELECT comp.county_fips, comp.component, sizes.n_counties, sizes.n_sites
 FROM comp JOIN sizes USING (component)
 """
 )
+
+
+# Columns a site row carries only for bookkeeping, dropped before the means.
+HELPER_COLUMNS = ["sample_location_specify", "sampling_prior", "first_sample_date", "date_start", "detect_prop_15d"]
+
+
+def without_helpers(wastewater: DataFrame) -> DataFrame:
+    """Site rows without their bookkeeping columns."""
+    return wastewater.drop(*HELPER_COLUMNS)
+
+
+def coded_rows(wastewater: DataFrame) -> DataFrame:
+    """Site rows that name a county (the code as published is present)."""
+    from panelkit.operators.filters import not_null
+
+    return not_null(wastewater, "county_fips").select("key_plot_id", to_day("date_end").alias("date"), "county_fips")
+
+
+def site_day_counts(wastewater: DataFrame, as_of: str = CALENDAR_AS_OF) -> DataFrame:
+    """Per site, its first sample date and the number of calendar days from it to the
+    run date, counted from the generated day sequence."""
+    from panelkit.operators.calendar import day_sequence
+
+    firsts = wastewater.groupBy("key_plot_id").agg(F.min(to_day("date_end")).alias("first_date"))
+    return firsts.select("key_plot_id", "first_date", F.size(day_sequence(F.col("first_date"), as_of)).cast("bigint").alias("n_days"))
+
+
+def run_drop_columns(spark: SparkSession, root: str) -> DataFrame:
+    return without_helpers(read_table(spark, root, "wastewater"))
+
+
+def run_filter_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return coded_rows(read_table(spark, root, "wastewater"))
+
+
+def run_date_sequence(spark: SparkSession, root: str) -> DataFrame:
+    return site_day_counts(read_table(spark, root, "wastewater"))
+
+
+DROP_COLUMNS_SQL = "SELECT * EXCLUDE (" + ", ".join(HELPER_COLUMNS) + ") FROM wastewater"
+
+FILTER_NOT_NULL_SQL = "SELECT key_plot_id, CAST(date_end AS DATE) AS date, county_fips FROM wastewater WHERE county_fips IS NOT NULL"
+
+DATE_SEQUENCE_SQL = """
+SELECT key_plot_id, first_date,
+  CAST(CASE WHEN first_date <= DATE '2023-09-30' THEN datediff('day', first_date, DATE '2023-09-30') + 1 ELSE 0 END AS BIGINT) AS n_days
+FROM (SELECT key_plot_id, min(CAST(date_end AS DATE)) AS first_date FROM wastewater GROUP BY 1)
+"""
