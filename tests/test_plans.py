@@ -67,3 +67,24 @@ def test_county_lookup_join_sees_one_row_per_site_day(spark):
     plan = executed_plan(run_wastewater_by_county(spark, data_root("sf0.001")))
     join_at = plan.index("BroadcastHashJoin")
     assert "HashAggregate" in plan[join_at:], "the partial aggregate must run before the lookup join"
+
+
+def test_hot_site_is_combined_before_any_shuffle(spark):
+    """A site holding a third of all rows must not reach one task whole: every shuffle
+    of the county means carries partial aggregates, never raw rows."""
+    import datetime as dt
+
+    from panelkit.plans.wastewater import wastewater_by_county
+
+    # Made-up rows: site "hot" holds a third of them.
+    rows = [("hot" if i % 3 == 0 else f"s{i % 50}", "06037", dt.datetime(2023, 1, 1 + i % 28), float(i % 7), float(i % 90))
+            for i in range(3000)]
+    ww = spark.createDataFrame(rows, "key_plot_id string, county_fips string, date_end timestamp_ntz, ptc_15d double, percentile double")
+    lookup = spark.createDataFrame([("hot", "06037")], "key_plot_id string, sup_fips string")
+    plan = executed_plan(wastewater_by_county(ww, lookup))
+    lines = plan.split("\n")
+    assert any("Exchange hashpartitioning" in line for line in lines)
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning" in line:
+            below = "\n".join(lines[i + 1 : i + 3])
+            assert "HashAggregate" in below and "partial_" in below, line

@@ -128,3 +128,16 @@ def test_national_hospital_stream_equals_batch(spark):
     states = spark.createDataFrame([("AL", "Alabama", "01")], "state_code string, state_name string, state_fips string")
     batch = hospital_capacity(b1.unionByName(b2), states).where(F.col("abbr") == "US").drop("abbr", "State")
     assert spark_rows(got) == spark_rows(batch)
+
+
+def test_replayed_batch_rewrites_instead_of_appending(spark):
+    from panelkit.streaming.store import latest_per_key, read_store, write_batch
+
+    work = tempfile.mkdtemp(prefix="panelkit-store-")
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    write_batch(first, f"{work}/t", 0)
+    write_batch(first, f"{work}/t", 0)
+    write_batch(spark.createDataFrame([("a", 5)], "k string, v int"), f"{work}/t", 1)
+    stored = read_store(spark, f"{work}/t")
+    assert stored.count() == 3
+    assert sorted(map(tuple, latest_per_key(stored, ["k"], ["v"]).collect())) == [("a", 5), ("b", 2)]
