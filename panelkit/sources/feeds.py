@@ -81,6 +81,18 @@ def read_feed(
     )
 
 
+def _typed_sql(name: str, type_name: str, missing: Sequence[str]) -> str:
+    """SQL text of :func:`typed` over a text cell, with the missing tokens as NULL."""
+    ident = "`" + name.replace("`", "``") + "`"
+    tokens = ", ".join("'" + t.replace("'", "\\'") + "'" for t in missing)
+    cell = f"CASE WHEN {ident} IN ({tokens}) THEN NULL ELSE {ident} END" if tokens else ident
+    if type_name in ("bigint", "long", "int", "integer"):
+        expr = f"coalesce(try_cast({cell} AS BIGINT), try_cast(try_cast({cell} AS DOUBLE) AS BIGINT))"
+    else:
+        expr = f"try_cast({cell} AS {type_name.upper()})"
+    return f"{expr} AS {ident}"
+
+
 def read_wide(
     spark: SparkSession,
     path: str,
@@ -91,16 +103,16 @@ def read_wide(
     """Read a headed CSV whose value columns are known only from its header.
 
     The ``id_contract`` columns are typed as declared; every other column is a value
-    column of ``value_type``, kept in file order.
+    column of ``value_type``, kept in file order.  The conversions are handed to Spark
+    as one SQL projection, since the file may have a thousand or more columns.
     """
     raw = spark.read.csv(path, header=True, inferSchema=False, escape='"')
-    ids = [typed(_text_cell(n, missing), t).alias(n) for n, t in id_contract.items()]
-    values = [
-        typed(_text_cell(n, missing), value_type).alias(n)
-        for n in raw.columns
-        if n not in id_contract
-    ]
-    return raw.select(*ids, *values)
+    absent = [c for c in id_contract if c not in raw.columns]
+    if absent:
+        raise ValueError(f"file {path} lacks identifier columns {absent}")
+    ids = [_typed_sql(n, t, missing) for n, t in id_contract.items()]
+    values = [_typed_sql(n, value_type, missing) for n in raw.columns if n not in id_contract]
+    return raw.selectExpr(*ids, *values)
 
 
 def read_lookup(
@@ -146,7 +158,14 @@ def limit_rows(df: DataFrame, n: int, order_by: Sequence[Column], top_k_max: int
     for part, size in sizes:
         offsets.append((part, total))
         total += size
-    offset_df = F.broadcast(spark.createDataFrame(offsets, "__part int, __offset bigint"))
+    parts_sql = "array(" + ", ".join(str(p) for p, _ in offsets) + ")"
+    starts_sql = "array(" + ", ".join(f"CAST({o} AS BIGINT)" for _, o in offsets) + ")"
+    offset_df = F.broadcast(
+        spark.range(len(offsets)).selectExpr(
+            f"element_at({parts_sql}, CAST(id + 1 AS INT)) AS __part",
+            f"element_at({starts_sql}, CAST(id + 1 AS INT)) AS __offset",
+        )
+    )
     # Ids are consecutive within a partition and start at partition_index << 33.
     in_part = F.col("__id") - F.shiftleft(F.col("__part").cast("bigint"), 33)
     numbered = ranged.join(offset_df, "__part").withColumn("__pos", F.col("__offset") + in_part + F.lit(1))
