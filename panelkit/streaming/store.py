@@ -68,3 +68,27 @@ def run_to_end(query) -> None:
     err = query.exception()
     if err is not None:
         raise RuntimeError(str(err))
+
+
+def compact_store(
+    spark: SparkSession,
+    store: str,
+    compacted: str,
+    keys: Sequence[str],
+    values: Sequence[str],
+    partition_by: Sequence[str] = (),
+) -> int:
+    """Write the latest row of every key of ``store`` into a new store ``compacted`` as
+    one batch, numbered with the store's latest batch id, and return that id.
+
+    A stream can then continue with ``compacted`` as its sink: later batches carry
+    higher ids and win over the compacted rows as usual.  The old store is left in
+    place for its owner to retire.
+    """
+    stored = read_store(spark, store)
+    if stored is None:
+        raise FileNotFoundError(f"no batches stored under {store}")
+    last = stored.agg(F.max(BATCH_COL)).first()[0]
+    latest = latest_per_key(stored, [*keys, *partition_by], values)
+    write_batch(latest, compacted, int(last), partition_by)
+    return int(last)

@@ -141,3 +141,21 @@ def test_replayed_batch_rewrites_instead_of_appending(spark):
     stored = read_store(spark, f"{work}/t")
     assert stored.count() == 3
     assert sorted(map(tuple, latest_per_key(stored, ["k"], ["v"]).collect())) == [("a", 5), ("b", 2)]
+
+
+def test_compacted_store_continues_the_stream(spark):
+    from panelkit.streaming.store import compact_store
+    from panelkit.streaming.wastewater import read_state_means
+
+    work = tempfile.mkdtemp(prefix="panelkit-stream-")
+    frames = ww_batches(spark)
+    land(frames[:2], f"{work}/landing")
+    schema = frames[0].schema
+    maintain_state_means(spark, f"{work}/landing", schema, f"{work}/store", f"{work}/cp")
+    keys, values = ["date", "place", "is_total"], ["s_ptc", "n_ptc", "s_pct", "n_pct"]
+    compact_store(spark, f"{work}/store", f"{work}/store2", keys, values)
+    assert spark_rows(read_state_means(spark, f"{work}/store2")) == spark_rows(read_state_means(spark, f"{work}/store"))
+    land(frames[2:], f"{work}/landing")
+    got = maintain_state_means(spark, f"{work}/landing", schema, f"{work}/store2", f"{work}/cp")
+    everything = frames[0].unionByName(frames[1]).unionByName(frames[2])
+    assert spark_rows(got) == spark_rows(wastewater_by_state(everything))
