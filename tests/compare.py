@@ -29,9 +29,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        if math.isinf(v):
-            return v
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, dt.datetime):
         return v.isoformat()
     if isinstance(v, dt.date):
@@ -41,14 +39,47 @@ def _norm(v):
     return v
 
 
+def _sort_value(x):
+    if isinstance(x, float) and not math.isinf(x):
+        return float(f"{x:.6g}")
+    return x
+
+
 def _key(row):
-    return tuple((x is None, "" if x is None else str(type(x)), x if x is not None else 0) for x in row)
+    return tuple(
+        (x is None, "" if x is None else str(type(x)), _sort_value(x) if x is not None else 0) for x in row
+    )
+
+
+class Rows(list):
+    """Rows sorted order-insensitively; equality allows floating point summation-order
+    differences (relative 1e-9)."""
+
+    def __eq__(self, other):
+        if len(self) != len(other):
+            return False
+        return all(_row_close(a, b) for a, b in zip(self, other))
+
+    def __ne__(self, other):
+        return not self.__eq__(other)
+
+
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) or a == b
+    if isinstance(b, float) and isinstance(a, int) and not isinstance(a, bool):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def _row_close(a, b):
+    return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
 
 
 def normalise(rows):
     out = [tuple(_norm(v) for v in r) for r in rows]
     out.sort(key=_key)
-    return out
+    return Rows(out)
 
 
 def spark_rows(df):
@@ -64,10 +95,7 @@ def duck_columns(con, sql):
 
 
 def diff(a, b, limit=5):
-    """Rows in one list and not the other, as a short text."""
-    from collections import Counter
-
-    ca, cb = Counter(a), Counter(b)
-    only_a = list((ca - cb).elements())[:limit]
-    only_b = list((cb - ca).elements())[:limit]
-    return f"only spark ({sum((ca - cb).values())}): {only_a}\nonly sql ({sum((cb - ca).values())}): {only_b}"
+    """Rows in one list and not the other (allowing float tolerance), as a short text."""
+    only_a = [r for r, s in zip(a, b) if not _row_close(r, s)][:limit]
+    only_b = [s for r, s in zip(a, b) if not _row_close(r, s)][:limit]
+    return f"{len(a)} vs {len(b)} rows; first differing spark rows: {only_a}\nsql rows: {only_b}"
