@@ -219,13 +219,28 @@ def site_coverage(wastewater: DataFrame) -> DataFrame:
     )
 
 
-def monthly_sites(wastewater: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct sites per jurisdiction and month (HyperLogLog++)."""
-    return wastewater.groupBy(
-        "reporting_jurisdiction", F.trunc(to_day("date_end"), "month").alias("month")
-    ).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct("key_plot_id", rsd=rsd).alias("n_sites"),
+def monthly_sites(wastewater: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct sites reporting per jurisdiction and month, with the row count.
+
+    By default the count is exact: rows are first reduced to distinct (jurisdiction,
+    month, site) triples with a map-side partial aggregate, so the shuffle carries at
+    most sites x months rows however many samples there are.  A HyperLogLog++ sketch
+    (``rsd`` given) saves that shuffle only when sites per group run into the
+    millions, and with few sites per group a single register collision already moves
+    the estimate by more than 5%.
+    """
+    month = F.trunc(to_day("date_end"), "month").alias("month")
+    if rsd is not None:
+        return wastewater.groupBy("reporting_jurisdiction", month).agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.approx_count_distinct("key_plot_id", rsd=rsd).alias("n_sites"),
+        )
+    per_site = wastewater.groupBy("reporting_jurisdiction", month, "key_plot_id").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return per_site.groupBy("reporting_jurisdiction", "month").agg(
+        F.sum("n").cast("bigint").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_sites"),
     )
 
 
@@ -536,3 +551,9 @@ SELECT key_plot_id, first_date,
   CAST(CASE WHEN first_date <= DATE '2023-09-30' THEN datediff('day', first_date, DATE '2023-09-30') + 1 ELSE 0 END AS BIGINT) AS n_days
 FROM (SELECT key_plot_id, min(CAST(date_end AS DATE)) AS first_date FROM wastewater GROUP BY 1)
 """
+
+APPROX_DISTINCT_SITES_SQL = """
+SELECT reporting_jurisdiction, CAST(date_trunc('month', CAST(date_end AS DATE)) AS DATE) AS month,
+  count(*) AS n_rows, count(DISTINCT key_plot_id) AS n_sites
+FROM wastewater GROUP BY 1, 2
+"""
