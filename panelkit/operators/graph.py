@@ -14,42 +14,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.sources.sinks import shared_dir
+from panelkit.sources.sinks import cut_lineage
 
 
-def bipartite_components(
-    edges: DataFrame, node: str, via: str, max_rounds: int = 200
-) -> DataFrame:
+def bipartite_components(edges: DataFrame, node: str, via: str) -> DataFrame:
     """Label every ``node`` with the smallest ``node`` value of its component.
 
     ``edges`` holds (node, via) links; two nodes are connected when they share a
-    ``via`` value, directly or through a chain.  Returns (node, component).  Only the
-    number of changed labels reaches the driver each round.
+    ``via`` value, directly or through a chain.  Returns (node, component).  Rounds go on
+    until no label changes; only the number of changed labels reaches the driver.
     """
-    shared_dir(edges.sparkSession)
-    links = edges.select(F.col(node).alias("n"), F.col(via).alias("v")).distinct()
-    links = links.checkpoint(eager=True)
-    labels = links.select("n").distinct().withColumn("label", F.col("n"))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
+    links = cut_lineage(edges.select(F.col(node).alias("n"), F.col(via).alias("v")).distinct())
+    labels = links.groupBy("n").agg(F.col("n").alias("label"))
+    changed = 1
+    while changed:
         via_label = links.join(labels, "n").groupBy("v").agg(F.min("label").alias("vl"))
         hop = links.join(via_label, "v").groupBy("n").agg(F.min("vl").alias("label"))
-        parent = hop.select(F.col("n").alias("pn"), F.col("label").alias("pl"))
-        jumped = (
-            hop.join(parent, hop["label"] == parent["pn"], "left")
-            .select("n", F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label"))).alias("label"))
-        )
-        new_labels = jumped.checkpoint(eager=True)
-        changed = (
-            new_labels.alias("a")
-            .join(labels.alias("b"), "n")
-            .where(F.col("a.label") != F.col("b.label"))
-            .limit(1)
-            .count()
-        )
-        labels = new_labels
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+        before = labels.withColumnRenamed("label", "old")
+        parent = hop.select(F.col("n").alias("label"), F.col("label").alias("further"))
+        jumped = hop.join(before, "n").join(parent, "label", "left")
+        labels = cut_lineage(jumped.select("n", F.least("label", "further").alias("label"), "old"))
+        changed = labels.where("label != old").count()
+        labels = labels.drop("old")
     return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
