@@ -52,9 +52,9 @@ class Items:
         """Cut items to parts of at most STRIDE words.  The answer is the last sentence or line."""
         ids, words, answers = [], [], []
         for item, text in rows:
-            found = word_hashes([text], MARKS)[0]
+            found = word_hashes([text.lower()], MARKS)[0]
             ends = text.replace("\n", ".").rstrip(" .!?").rpartition(".")[2]
-            answer = word_hashes([ends], MARKS)[0]
+            answer = word_hashes([ends.lower()], MARKS)[0]
             count = -(-len(found) // STRIDE)
             for part in np.array_split(found, count) if count else []:
                 ids.append(item)
@@ -111,7 +111,7 @@ def latent_vectors(docs: DataFrame, vocabulary: np.ndarray, dimensions: int = DI
         total, holds, passages = np.zeros((size, dimensions)), np.zeros(size, np.int64), 0
         for batch in batches:
             for _, texts in text_parts(batch, size=2_000_000):
-                hashes, first = word_hashes(texts, MARKS)
+                hashes, first = word_hashes([t.lower() for t in texts], MARKS)
                 terms, (half, base) = _terms(hashes, vocabulary), _halves(first)
                 seen = _sums(random, terms, half, base[-1])
                 known = np.flatnonzero(terms >= 0)
@@ -172,7 +172,7 @@ class Searcher:
 
     def find(self, texts: list[str]) -> dict[int, dict[int, float]]:
         """For each text that holds items: their ids with the share of words in order."""
-        hashes, first = word_hashes(texts, MARKS)
+        hashes, first = word_hashes([t.lower() for t in texts], MARKS)
         terms, (half, base) = _terms(hashes, self.items.vocabulary), _halves(first)
         sums = _sums(self.vectors, terms, half, base[-1])
         whose = np.repeat(np.arange(len(texts)), np.diff(base))
