@@ -33,7 +33,7 @@ from panelkit.sources import read_table
 STRIDE = 40
 DIMENSIONS = 64
 BLOCK = 2000
-COSINE = 0.4
+COSINE = 0.5
 COPIED = 0.75
 PARAPHRASED = 0.6
 
@@ -183,13 +183,15 @@ class Searcher:
         passage, item = np.nonzero(sums @ self.wanted.T >= self.cosine * np.maximum(norm, 1e-9))
         edge = np.searchsorted(half, np.arange(base[-1] + 1))
         end = edge[np.minimum(np.arange(base[-1]) + 1 + pair, base[-1])]
-        # Words in common bound the words in order from above.
+        # Different words in common bound the words in order from above.
         terms = np.append(terms, -1)
         common = np.zeros(len(passage), np.int64)
         for at in range(0, len(passage), 20_000):
             p, i = passage[at : at + 20_000], item[at : at + 20_000]
             places = edge[p][:, None] + np.arange(2 * STRIDE)
             window = np.where(places < end[p][:, None], terms[np.minimum(places, len(terms) - 1)], -1)
+            window.sort(axis=1)
+            window[:, 1:][window[:, 1:] == window[:, :-1]] = -1
             common[at : at + len(p)] = self.has[i[:, None], window].sum(axis=1)
         # A repeated word is seen once in the item, so its repeats are allowed for.
         able = common + (self.length - self.different)[item] >= PARAPHRASED * self.length[item]

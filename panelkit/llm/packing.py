@@ -97,8 +97,11 @@ def pack(sizes: np.ndarray, limit: int) -> np.ndarray:
         if not len(able):
             break
         low = int(able[np.argmin(fill[able])])
+        before = fill[low]
         while fill[low] and _step(sizes, where, fill, low, limit):
             pass
+        if 0 < fill[low] < before:  # what fits into its new room gets another try
+            stuck[fill <= limit - fill[low]] = False
         stuck[low] = fill[low] > 0
     return where
 
