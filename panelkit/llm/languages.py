@@ -16,6 +16,7 @@ labelled text has a letter.  Rows are judged one by one, repeated or not.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -53,20 +54,28 @@ def _frequent(counts: DataFrame, least_share: float) -> DataFrame:
     return by_term.join(F.broadcast(least), "kind").where("n >= least").select("kind", "term", "by_lang")
 
 
+def _count_grams(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[pa.RecordBatch]:
+    """The n-grams of counted words, summed over each batch."""
+    for batch in batches:
+        total: defaultdict[tuple[str, int, str], int] = defaultdict(int)
+        for lang, word, n in zip(*(batch.column(c).to_pylist() for c in ("lang", "term", "n"))):
+            bordered = f"<{word}>"
+            for size in range(1, longest + 1):
+                for at in range(len(bordered) - size + 1):
+                    total[lang, size, bordered[at : at + size]] += n
+        rows = [(lang, gram, n, size) for (lang, size, gram), n in total.items()]
+        columns = zip(*rows) if rows else [[]] * 4
+        kinds = (pa.string(), pa.string(), pa.int64(), pa.int32())
+        yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], ["lang", "term", "n", "kind"])
+
+
 def learn_languages(labelled: DataFrame, longest: int = LONGEST, least_share: float = LEAST_SHARE) -> LanguageModel:
     """Learn from the columns ``text`` and ``lang``; rows without either are left out."""
     split = F.split(F.lower("text"), r"[^\p{L}]+")
     words = labelled.where("lang is not null").select("lang", F.explode(split).alias("term")).where("term != ''")
     words = cut_lineage(words.groupBy("lang", "term").agg(F.count("*").alias("n")).withColumn("kind", F.lit(0)))
-    bordered = F.concat(F.lit("<"), "term", F.lit(">"))
-    grams = []
-    for size in range(1, longest + 1):
-        places = F.sequence(F.lit(1), F.greatest(F.length(bordered) - (size - 1), F.lit(1)))
-        pieces = F.transform(places, lambda at, size=size: F.substring(bordered, at, F.lit(size)))
-        grams.append(words.select("lang", F.explode(pieces).alias("term"), "n", F.lit(size).alias("kind")))
-    counts = words.select("lang", "term", "n", "kind")
-    for gram in grams:
-        counts = counts.unionAll(gram)
+    grams = words.mapInArrow(lambda batches: _count_grams(batches, longest), "lang string, term string, n long, kind int")
+    counts = words.select("lang", "term", "n", "kind").unionAll(grams)
     counts = cut_lineage(counts.groupBy("lang", "kind", "term").agg(F.sum("n").alias("n")))
     totals = {(r.kind, r.lang): (r.total, r.different) for r in counts.groupBy("kind", "lang").agg(F.sum("n").alias("total"), F.count("*").alias("different")).collect()}
     languages = sorted({lang for _, lang in totals})
