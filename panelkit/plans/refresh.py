@@ -38,7 +38,7 @@ def dashboard_refresh(spark: SparkSession, root: str, out_dir: str) -> DataFrame
     for name, (df, order) in build_extracts(spark, root).items():
         path = f"{out_dir.rstrip('/')}/{EXTRACT_FILES[name]}"
         write_extract(df, path, order)
-        written = spark.read.option("header", True).csv(path)
+        written = spark.read.csv(path, header=True, multiLine=True, escape='"')
         row = written.agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("extract"), F.lit(path).alias("path"), "n_rows", F.lit(len(df.columns)).alias("n_columns")
         )

@@ -19,7 +19,7 @@ from panelkit.sources import read_table
 
 STRATA = ["week_ending_date", "age_group", "sex", "race_ethnicity", "site"]
 EXTRACT_KEYS = STRATA + ["surveillance_network"]
-# Surveillance networks reported as extract columns, in column order.
+# Surveillance networks whose extract columns come first, in this order.
 NETWORKS = ["COVID-NET", "FluSurv-NET", "RSV-NET", "Combined"]
 # Rate types pivoted into columns, with the column each becomes.
 RATE_TYPES = {"Crude Rate": "crude_rate", "Age adjusted Rate": "age_adjusted_rate"}
@@ -60,15 +60,22 @@ def rates_by_type(respiratory: DataFrame) -> DataFrame:
     return pivot_categories(rows, EXTRACT_KEYS, "rate_type", "weekly_rate", list(RATE_TYPES), list(RATE_TYPES.values()))
 
 
-def respiratory_extract(respiratory: DataFrame, networks: Sequence[str] = NETWORKS) -> DataFrame:
-    """Weekly rates per stratum with one column per network.
+def reported_networks(respiratory: DataFrame) -> list[str]:
+    """The known networks, then any other that reports, by name."""
+    names = respiratory.where(F.col("surveillance_network").isNotNull()).select("surveillance_network").distinct()
+    return NETWORKS + sorted(r[0] for r in names.collect() if r[0] not in NETWORKS)
+
+
+def respiratory_extract(respiratory: DataFrame, networks: Sequence[str] | None = None) -> DataFrame:
+    """Weekly rates per stratum with one column per network, by default every network that
+    reports.
 
     Deduplication, the empty-rate rule, the highest-rate rule and the pivot fuse into
     one grouped ``max`` of the zero-filled rate; the zero fill happens inside the max so
     reported-but-empty is 0 while never-reported stays NULL.
     """
     rows = projected(respiratory).withColumn("weekly_rate", null_to_zero("weekly_rate"))
-    return pivot_categories(rows, STRATA, "surveillance_network", "weekly_rate", list(networks))
+    return pivot_categories(rows, STRATA, "surveillance_network", "weekly_rate", list(networks or reported_networks(respiratory)))
 
 
 def season_peaks(respiratory: DataFrame) -> DataFrame:
@@ -163,7 +170,7 @@ def written_extract(respiratory: DataFrame, path: str) -> DataFrame:
 
     extract = respiratory_extract(respiratory)
     write_extract(extract, path, [F.col(c).asc_nulls_last() for c in STRATA])
-    return respiratory.sparkSession.read.csv(path, header=True, schema=extract.schema, enforceSchema=False)
+    return respiratory.sparkSession.read.csv(path, header=True, schema=extract.schema, enforceSchema=False, multiLine=True, escape='"')
 
 
 def run_sink_csv_extract(spark: SparkSession, root: str) -> DataFrame:

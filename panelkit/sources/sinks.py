@@ -46,7 +46,7 @@ def run_dir(spark: SparkSession, name: str) -> str:
 
 def write_extract(df: DataFrame, path: str, order_by: Sequence[Column | str] = ()) -> None:
     """Overwrite a CSV extract at ``path``: a header, no row names, empty cells for
-    missing values, quoted text where needed.  Rows are written in ``order_by`` order
+    missing values, quoted text where needed, and text otherwise as it is.  Rows are written in ``order_by`` order
     across the part files."""
     out = df.orderBy(*order_by) if order_by else df
     (
@@ -55,6 +55,8 @@ def write_extract(df: DataFrame, path: str, order_by: Sequence[Column | str] = (
         .option("nullValue", "")
         .option("emptyValue", '""')
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 

@@ -1,14 +1,8 @@
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
-
-
-def data_root(sf: str) -> str:
-    """Folder of the landed test tables at scale ``sf`` (e.g. ``sf0.01``)."""
-    base = os.environ["TEST_DATA_DIR"]
-    return os.path.join(base, sf)
+from tables import data_root
 
 
 @pytest.fixture(scope="session")

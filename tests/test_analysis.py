@@ -3,7 +3,7 @@ union-find, approximate aggregates within their stated error, and the nowcast's
 held-out accuracy."""
 
 import pytest
-from conftest import data_root
+from tables import data_root
 from pyspark.sql import functions as F
 
 from panelkit.plans import analysis, county, wastewater

@@ -3,7 +3,7 @@
 import os
 import tempfile
 
-from conftest import data_root
+from tables import data_root
 
 from panelkit.__main__ import jobs, main
 

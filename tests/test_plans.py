@@ -5,7 +5,7 @@ import importlib
 import pkgutil
 
 import pytest
-from conftest import data_root
+from tables import data_root
 
 import panelkit.plans as plans
 

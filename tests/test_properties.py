@@ -3,7 +3,7 @@ order, idempotent fills, calendars and padding, exact reshaping round trips."""
 
 import pytest
 from compare import spark_rows
-from conftest import data_root
+from tables import data_root
 from pyspark.sql import functions as F
 
 from panelkit.operators.calendar import complete_dates

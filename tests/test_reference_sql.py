@@ -6,7 +6,7 @@ import pkgutil
 
 import pytest
 from compare import diff, duck_columns, duck_connection, duck_rows, spark_rows
-from conftest import data_root
+from tables import data_root
 
 import panelkit.plans as plans
 

@@ -7,7 +7,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from panelkit.sources import limit_rows, read_feed, read_lookup, read_wide, write_extract
+from panelkit.plans.respiratory import respiratory_extract
+from panelkit.sources import limit_rows, read_feed, read_lookup, read_table, read_wide, write_extract
 
 CONTRACT = {"state": "string", "date": "date", "beds": "bigint", "rate": "double", "code": "string"}
 
@@ -86,3 +87,16 @@ def test_large_limit_uses_partition_offsets_and_matches_top_k(spark):
     large = limit_rows(df, 1234, order, top_k_max=10)
     assert large.count() == 1234
     assert large.exceptAll(small).count() == 0 and small.exceptAll(large).count() == 0
+
+
+def test_extract_keeps_text_unchanged(spark, tmp_path):
+    rows = [(1, " a "), (2, 'say "b", c'), (3, "two\nlines"), (4, None)]
+    write_extract(spark.createDataFrame(rows, "id int, text string"), str(tmp_path / "x"))
+    back = spark.read.csv(str(tmp_path / "x"), header=True, schema="id int, text string", multiLine=True, escape='"')
+    assert sorted(map(tuple, back.collect())) == rows
+
+
+def test_extract_has_every_network(spark, sf0001):
+    feed = read_table(spark, sf0001, "respiratory")
+    other = feed.limit(5).withColumn("surveillance_network", F.lit("New-NET"))
+    assert respiratory_extract(feed.unionAll(other)).columns[-1] == "New-NET"
