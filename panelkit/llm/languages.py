@@ -15,6 +15,7 @@ labelled text has a letter.  Rows are judged one by one, repeated or not.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -79,12 +80,12 @@ def learn_languages(labelled: DataFrame, longest: int = LONGEST, least_share: fl
     counts = cut_lineage(counts.groupBy("lang", "kind", "term").agg(F.sum("n").alias("n")))
     totals = {(r.kind, r.lang): (r.total, r.different) for r in counts.groupBy("kind", "lang").agg(F.sum("n").alias("total"), F.count("*").alias("different")).collect()}
     languages = sorted({lang for _, lang in totals})
-    known = _frequent(counts, least_share).toPandas()
-    scores = np.zeros((len(known), len(languages)), np.float32)
-    for i, (kind, found) in enumerate(zip(known["kind"], known["by_lang"])):
+    known = _frequent(counts, least_share).toArrow().to_pydict()
+    scores = np.zeros((len(known["term"]), len(languages)), np.float32)
+    for i, (kind, found) in enumerate(zip(known["kind"], map(dict, known["by_lang"]))):
         for k, lang in enumerate(languages):
             total, different = totals.get((kind, lang), (0, 0))
-            scores[i, k] = np.log((found.get(lang, 0) + SMOOTHING) / (total + SMOOTHING * (different + 1)))
+            scores[i, k] = math.log((found.get(lang, 0) + SMOOTHING) / (total + SMOOTHING * (different + 1)))
     terms = [term if kind == 0 else f"{kind}{term}" for kind, term in zip(known["kind"], known["term"])]
     return LanguageModel(languages, terms, scores)
 
