@@ -17,9 +17,10 @@ from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -30,22 +31,22 @@ from panelkit.llm.tokens import text_parts
 from panelkit.sources import cut_lineage, read_table
 
 UNKNOWN = "und"
-LONGEST = 3
+LONGEST = 3  # three characters of 21 bits fill a 64-bit key
 LEAST_SHARE = 5e-6
 SMOOTHING = 0.5
-REMEMBERED = 4_000_000
-WORDS_AT_ONCE = 20_000
 WORD = re.compile(r"[^\W\d_]+")
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log frequencies by language of the known words and n-grams.  An n-gram counts the
-    word's borders as characters of their own and is kept apart from equal words."""
+    """Log frequencies by language of the known words, and of the known n-grams of each length.
+    An n-gram counts the word's borders as characters of their own.  ``grams`` holds the sorted
+    keys and the scores for the lengths from 1 on."""
 
     languages: list[str]
-    terms: list[str]
+    words: dict[str, int]
     scores: np.ndarray
+    grams: list[tuple[np.ndarray, np.ndarray]]
 
 
 def _frequent(counts: DataFrame, least_share: float) -> DataFrame:
@@ -55,94 +56,124 @@ def _frequent(counts: DataFrame, least_share: float) -> DataFrame:
     return by_term.join(F.broadcast(least), "kind").where("n >= least").select("kind", "term", "by_lang")
 
 
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of each language, summed over a few million bytes of text at a time."""
+    for batch in batches:
+        for part, texts in text_parts(batch):
+            total: defaultdict[str, Counter[str]] = defaultdict(Counter)
+            for lang, text in zip(part.column("lang").to_pylist(), texts):
+                total[lang].update(WORD.findall(text.lower()))
+            for lang, words in total.items():
+                columns = [pa.array([lang] * len(words), pa.string()), pa.array(list(words), pa.string()), pa.array(list(words.values()), pa.int64())]
+                yield pa.record_batch(columns, ["lang", "term", "n"])
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[pa.RecordBatch]:
     """The n-grams of counted words, summed over each batch."""
     for batch in batches:
-        total: defaultdict[tuple[str, int, str], int] = defaultdict(int)
+        total: defaultdict[str, list[defaultdict[str, int]]] = defaultdict(lambda: [defaultdict(int) for _ in range(longest)])
         for lang, word, n in zip(*(batch.column(c).to_pylist() for c in ("lang", "term", "n"))):
             bordered = f"<{word}>"
-            for size in range(1, longest + 1):
+            for size, grams in enumerate(total[lang], 1):
                 for at in range(len(bordered) - size + 1):
-                    total[lang, size, bordered[at : at + size]] += n
-        rows = [(lang, gram, n, size) for (lang, size, gram), n in total.items()]
-        columns = zip(*rows) if rows else [[]] * 4
-        kinds = (pa.string(), pa.string(), pa.int64(), pa.int32())
-        yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], ["lang", "term", "n", "kind"])
+                    grams[bordered[at : at + size]] += n
+        for lang, by_size in total.items():
+            for size, grams in enumerate(by_size, 1):
+                same = [pa.array([lang] * len(grams), pa.string()), pa.array([size] * len(grams), pa.int32())]
+                yield pa.record_batch([*same, pa.array(list(grams), pa.string()), pa.array(list(grams.values()), pa.int64())], ["lang", "kind", "term", "n"])
 
 
 def learn_languages(labelled: DataFrame, longest: int = LONGEST, least_share: float = LEAST_SHARE) -> LanguageModel:
     """Learn from the columns ``text`` and ``lang``; rows without either are left out."""
-    split = F.split(F.lower("text"), r"[^\p{L}]+")
-    words = labelled.where("lang is not null").select("lang", F.explode(split).alias("term")).where("term != ''")
-    words = cut_lineage(words.groupBy("lang", "term").agg(F.count("*").alias("n")).withColumn("kind", F.lit(0)))
-    grams = words.mapInArrow(lambda batches: _count_grams(batches, longest), "lang string, term string, n long, kind int")
-    counts = words.select("lang", "term", "n", "kind").unionAll(grams)
+    words = labelled.where("lang is not null and text is not null").select("lang", "text").mapInArrow(_count_words, "lang string, term string, n long")
+    words = cut_lineage(words.groupBy("lang", "term").agg(F.sum("n").alias("n")).withColumn("kind", F.lit(0)))
+    grams = words.mapInArrow(lambda batches: _count_grams(batches, longest), "lang string, kind int, term string, n long")
+    counts = words.select("lang", "term", "n", "kind").unionByName(grams)
     counts = cut_lineage(counts.groupBy("lang", "kind", "term").agg(F.sum("n").alias("n")))
     totals = {(r.kind, r.lang): (r.total, r.different) for r in counts.groupBy("kind", "lang").agg(F.sum("n").alias("total"), F.count("*").alias("different")).collect()}
     languages = sorted({lang for _, lang in totals})
     known = _frequent(counts, least_share).toArrow().to_pydict()
-    scores = np.zeros((len(known["term"]), len(languages)), np.float32)
+    scores = np.zeros((len(known["term"]), len(languages)))
     for i, (kind, found) in enumerate(zip(known["kind"], map(dict, known["by_lang"]))):
         for k, lang in enumerate(languages):
             total, different = totals.get((kind, lang), (0, 0))
             scores[i, k] = math.log((found.get(lang, 0) + SMOOTHING) / (total + SMOOTHING * (different + 1)))
-    terms = [term if kind == 0 else f"{kind}{term}" for kind, term in zip(known["kind"], known["term"])]
-    return LanguageModel(languages, terms, scores)
-
-
-class WordScores(dict):
-    """The row of scores of each word; words that are asked for the first time back off."""
-
-    def __init__(self, model: LanguageModel, longest: int):
-        self.model, self.longest = model, longest
-        self.silent = len(model.terms)
-        remembered = max(WORDS_AT_ONCE, REMEMBERED // max(1, len(model.languages)))
-        self.rows = np.zeros((len(model.terms) + 1 + remembered, len(model.languages)), np.float32)
-        self.rows[: self.silent] = model.scores
-        self.renew()
-
-    def renew(self) -> None:
-        self.clear()
-        self.update(zip(self.model.terms, range(self.silent)))
-        self.next = self.silent + 1
-
-    def __missing__(self, word: str) -> int:
-        letters = f"<{''.join(filter(str.isalpha, word))}>"
-        row = self.silent
-        for size in range(self.longest, 0, -1):
-            grams = (f"{size}{letters[at : at + size]}" for at in range(len(letters) - size + 1))
-            known = [self[g] for g in grams if g in self]
-            if known:
-                row, self.next = self.next, self.next + 1
-                self.rows[row] = self.rows[known].mean(axis=0)
-                break
-        self[word] = row
-        return row
-
-    def judge(self, text: str) -> tuple[str, float]:
-        """The text's language and its share of the likelihood."""
-        total = np.zeros(len(self.model.languages))
-        if not len(total) or not any(map(str.isalpha, text)):
-            return UNKNOWN, 0.0
-        words = WORD.findall(text.lower())
-        for at in range(0, len(words), WORDS_AT_ONCE):
-            if len(self.rows) - self.next < WORDS_AT_ONCE:
-                self.renew()
-            total += self.rows[list(map(self.__getitem__, words[at : at + WORDS_AT_ONCE]))].sum(axis=0, dtype=float)
-        best = int(np.argmax(total))
-        return self.model.languages[best], float(1 / np.exp(total - total[best]).sum())
-
-
-def identify_languages(docs: DataFrame, model: LanguageModel, keep: list[str], longest: int = LONGEST) -> DataFrame:
+    of_kind = [[i for i, kind in enumerate(known["kind"]) if kind == size] for size in range(longest + 1)]
+    grams = []
+    for size, places in enumerate(of_kind[1:], 1):
+        keys = gram_keys(_characters([known["term"][i] for i in places]), size)[::size]
+        order = np.argsort(keys)
+        grams.append((keys[order], scores[places][order]))
+    return LanguageModel(languages, {known["term"][i]: n for n, i in enumerate(of_kind[0])}, scores[of_kind[0]], grams)
+
+
+def _characters(words: list[str]) -> np.ndarray:
+    return np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.uint64)
+
+
+def gram_keys(characters: np.ndarray, size: int) -> np.ndarray:
+    """A number for the ``size`` characters from each place on."""
+    keys = np.zeros(max(0, len(characters) - size + 1), np.uint64)
+    for i in range(size):
+        keys = (keys << np.uint64(21)) | characters[i : i + len(keys)]
+    return keys
+
+
+def _sums(groups: np.ndarray, scores: np.ndarray, n: int) -> np.ndarray:
+    """The sum of the rows of ``scores`` in each of ``n`` groups."""
+    return np.stack([np.bincount(groups, column, n) for column in scores.T], axis=1)
+
+
+def back_off(model: LanguageModel, words: list[str]) -> np.ndarray:
+    """Scores of unseen words: the mean over a word's known n-grams of the longest length that has any."""
+    scores = np.zeros((len(words), len(model.languages)))
+    open_words = np.ones(len(words), bool)
+    characters = _characters([f"<{word}>" for word in words])
+    owner = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), np.int64, len(words)) + 2)
+    for size in range(len(model.grams), 0, -1):
+        known, known_scores = model.grams[size - 1]
+        if not len(known):
+            continue
+        inside = np.flatnonzero((owner[: len(owner) - size + 1] == owner[size - 1 :]) & open_words[owner[: len(owner) - size + 1]])
+        keys = gram_keys(characters, size)[inside]
+        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+        hit = known[at] == keys
+        of = owner[inside[hit]]
+        counts = np.bincount(of, minlength=len(words))
+        scores += _sums(of, known_scores[at[hit]], len(words)) / np.maximum(counts, 1)[:, None]
+        open_words &= counts == 0
+    return scores
+
+
+def judge(model: LanguageModel, texts: list[str]) -> tuple[list[str], list[float]]:
+    """Each text's language and that language's share of the likelihood."""
+    found = [WORD.findall(text.lower()) for text in texts]
+    words = list(chain.from_iterable(found))
+    if not words or not model.languages:
+        return [UNKNOWN] * len(texts), [0.0] * len(texts)
+    of = np.repeat(np.arange(len(texts)), list(map(len, found)))
+    rows = np.fromiter(map(model.words.get, words, repeat(-1)), np.int64, len(words))
+    unseen = np.flatnonzero(rows < 0)
+    seen = np.flatnonzero(rows >= 0)
+    total = _sums(of[seen], model.scores[rows[seen]], len(texts)) + _sums(of[unseen], back_off(model, [words[i] for i in unseen]), len(texts))
+    best = total.argmax(axis=1)
+    share = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
+    lettered = [any(map(str.isalpha, text)) for text in texts]
+    return (
+        [model.languages[k] if ok else UNKNOWN for k, ok in zip(best.tolist(), lettered)],
+        [p if ok else 0.0 for p, ok in zip(share.tolist(), lettered)],
+    )
+
+
+def identify_languages(docs: DataFrame, model: LanguageModel, keep: list[str]) -> DataFrame:
     """The columns ``keep`` of ``docs`` with ``lang_pred`` and ``score`` (0 to 1); only ``text``
     is looked at."""
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scores = WordScores(sent.value, longest)
         for batch in batches:
             for part, texts in text_parts(batch):
-                found, share = zip(*map(scores.judge, texts))
+                found, share = judge(sent.value, texts)
                 columns = [*(part.column(c) for c in keep), pa.array(found, pa.string()), pa.array(share, pa.float64())]
                 yield pa.record_batch(columns, [*keep, "lang_pred", "score"])
 
