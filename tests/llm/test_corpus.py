@@ -146,3 +146,27 @@ def test_secrets(spark):
 @pytest.mark.parametrize("stage", [s for _, s in STAGES], ids=[n for n, _ in STAGES])
 def test_stages_on_empty_tables(spark, sf0001, stage):
     assert stage(spark, documents(spark, []), sf0001).count() == 0
+
+
+def test_unseen_words_score_like_a_plain_loop():
+    letters = {1: ["a", "b", "é", "<"], 2: ["ab", "<a", "b>"], 3: ["abé", "<ab"]}
+    numbers = np.random.default_rng(3)
+    plain, grams = {}, []
+    for size, known in letters.items():
+        scores = numbers.normal(size=(len(known), 2))
+        plain |= dict(zip(known, scores))
+        keys = np.array([sum(ord(c) << 21 * (size - 1 - i) for i, c in enumerate(gram)) for gram in known], np.uint64)
+        order = np.argsort(keys)
+        grams.append((keys[order], scores[order]))
+    words = ["abé", "ab", "xb", "ééé", "x", "𝔞b", "abab"]
+    expected = []
+    for word in words:
+        text = f"<{word}>"
+        for size in (3, 2, 1):
+            found = [plain[text[i : i + size]] for i in range(len(text) - size + 1) if text[i : i + size] in plain]
+            if found:
+                break
+        expected.append(np.mean(found, axis=0) if found else np.zeros(2))
+    model = languages.LanguageModel(["one", "two"], {}, np.zeros((0, 2)), grams)
+    assert np.allclose(languages.back_off(model, words), expected)
+    assert languages.judge(model, ["", "12 ½"]) == (["und", "und"], [0.0, 0.0])
