@@ -1,10 +1,12 @@
 """Find licence notices in texts by MinHash retrieval of templates and exact containment.
 
-Each template has one anchor, a word that is rare outside notices.  Where it occurs in a text, the
-words around it are cut to windows of the template's length and compared by MinHash signatures: at
-a similarity of 0.8 to a template, a window shares one of BANDS bands of two hashes with a
-probability above 0.9999.  What is retrieved counts if the window holds at least 0.8 of the template's
-five-word shingles.  A notice whose anchor was changed is not found.
+Each template has an anchor, a word that is rare outside notices.  Where it occurs in a text, the
+words around it are cut to windows of the template's length and compared by MinHash signatures.  A
+window counts if it holds at least 0.8 of the template's five-word shingles; by then it shares one of
+BANDS bands of two hashes with a probability above 0.9999.
+
+Changing one word costs up to five shingles.  Anchors stand far enough inside their notice that a
+text without them falls below 0.8 as well; the longest notice can spare one, so it is listed with two.
 
 Everything is built-in Spark expressions.  NULL and empty texts give no notices.
 """
@@ -17,18 +19,20 @@ from pyspark.sql import functions as F
 from panelkit.sources import read_table
 
 WORDS_IN_SHINGLE = 5
-BANDS = 10
+BANDS = 20
 CONTAINED = 0.8
+MIT_TERMS = "Permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files to deal in the Software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the Software"
 # Licence, anchor and the words of its notice.
 TEMPLATES = [
     ("MIT", "mit", "Released under the MIT License"),
-    ("MIT", "sublicense", "Permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files to deal in the Software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the Software"),
+    ("MIT", "sublicense", MIT_TERMS),
+    ("MIT", "obtaining", MIT_TERMS),
     ("Apache-2.0", "apache", "Licensed under the Apache License Version 2.0"),
     ("CC-BY-NC-4.0", "nc", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-4.0", "cc", "Licensed under CC BY 4.0"),
     ("GPL-3.0", "gnu", "GNU General Public License version 3"),
     ("GPL-2.0", "gnu", "GNU General Public License version 2"),
-    ("BSD", "redistributions", "Redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer"),
+    ("BSD", "retain", "Redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer"),
 ]
 
 
@@ -42,7 +46,10 @@ def shingles_of(words: Column) -> Column:
 
 
 def bands_of(shingles: Column) -> Column:
-    least = [F.array_min(F.transform(shingles, lambda s, seed=seed: F.xxhash64(s, F.lit(seed)))) for seed in range(2 * BANDS)]
+    def least_of(seed: int) -> Column:
+        return F.array_min(F.transform(shingles, lambda s: F.xxhash64(s, F.lit(seed))))
+
+    least = [least_of(seed) for seed in range(2 * BANDS)]
     return F.array(*(F.xxhash64(F.lit(k), least[2 * k], least[2 * k + 1]) for k in range(BANDS)))
 
 

@@ -133,6 +133,20 @@ def test_licenses(spark):
     assert got == {0: ["MIT"], 3: ["Apache-2.0"], None: ["MIT"]}
 
 
+def test_every_changed_notice_that_holds_enough_is_found(spark):
+    notices = [(name, notice.lower().split()) for name, _, notice in licenses.TEMPLATES]
+    made, want = ["no notice"], {}
+    for name, words in notices:
+        shingles = {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+        for changed in range(len(words)):
+            text = [*words[:changed], "changed", *words[changed + 1 :]]
+            if len(shingles & {tuple(text[i : i + 5]) for i in range(len(text) - 4)}) >= 0.8 * len(shingles):
+                want[len(made)] = [name]
+            made.append("some words before " + " ".join(text) + " and after")
+    got = {r.doc_id: r.licenses for r in licenses.find_licenses(documents(spark, made)).collect()}
+    assert len(want) > 40 and got == want
+
+
 def test_secrets(spark):
     # Invented values: nothing here is a real credential.
     good = [('token = "', hashlib.sha1(bytes([i])).hexdigest(), 1) for i in range(40)]
