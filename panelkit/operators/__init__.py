@@ -6,8 +6,7 @@ They take column names as arguments and know nothing about any particular feed:
   weekday thinning
 * :mod:`joins`       checked broadcast lookups, NULL-safe panel alignment, key repair,
   code-to-name dimension joins
-* :mod:`aggregates`  grouping-set rollups with totals, latest / first dates,
-  conflict resolution
+* :mod:`aggregates`  grouping-set rollups with totals, latest / first dates
 * :mod:`windows`     row-counted rolling means and sums, lags, fills
 * :mod:`calendar`    per-series calendar completion
 * :mod:`reshape`     unpivot of day columns, category pivots

@@ -1,5 +1,4 @@
-"""Grouped aggregations: rollups with a national total, latest and first dates,
-conflict resolution.
+"""Grouped aggregations: rollups with a national total, latest and first dates.
 
 All of them are single ``groupBy``/``groupingSets`` plans, so Spark runs a partial
 aggregate before the shuffle and a hot key (one state, one county) is combined
@@ -10,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions import recode
@@ -67,22 +66,3 @@ def latest_date(df: DataFrame, col: str, name: str = "latest") -> DataFrame:
 def first_date(df: DataFrame, keys: Sequence[str], col: str, name: str = "first_date") -> DataFrame:
     """Smallest ``col`` per group: where each group's calendar starts."""
     return df.groupBy(*keys).agg(F.min(col).alias(name))
-
-
-def keep_max(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
-    """Keep the rows whose ``col`` equals the group's largest value.  Ties all stay; call
-    ``distinct`` afterwards when tied rows are identical."""
-    w = Window.partitionBy(*keys)
-    return df.where(F.col(col) == F.max(col).over(w))
-
-
-def keep_max_distinct(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
-    """One row per group holding its largest ``col``.
-
-    Equivalent to :func:`keep_max` followed by ``distinct`` when the other columns are
-    the keys, but planned as one hash aggregate with a map-side partial step.
-    """
-    others = [c for c in df.columns if c not in set(keys) and c != col]
-    if others:
-        raise ValueError("keep_max_distinct needs every column but the value to be a key")
-    return df.groupBy(*keys).agg(F.max(col).alias(col)).select(*df.columns)

@@ -1,4 +1,4 @@
-"""The whole dashboard refresh: read every feed once, build the state, county and
+"""The whole dashboard refresh: build the state, county and
 respiratory extracts and write them as CSV files."""
 
 from __future__ import annotations
