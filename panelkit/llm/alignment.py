@@ -18,8 +18,10 @@ rows count as documents of their own.  An empty table gives no rows.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,44 +32,87 @@ from panelkit.llm.tokens import PieceTable, text_parts, vocabulary_path
 from panelkit.sources import read_table, run_dir, write_table
 
 OTHER_VOCABULARY = "piece_bpe_32k.model"
-BYTES_AT_ONCE = 1 << 21
-LINKS_IN_BLOCK = 1 << 21
+BYTES_AT_ONCE = 1 << 19
+LINKS_IN_BLOCK = 1 << 20
+CHARS_KEPT = 1 << 23
 PAIRS_AT_ONCE = 1 << 22
 
 
+class WordTable:
+    """Encodes texts with a sentencepiece model and remembers each word with the spaces before it.
+
+    Merges stay within such a word as long as no piece of the model has a space behind another
+    character.  With a model that has one, whole texts take the place of words."""
+
+    def __init__(self, path: str):
+        import sentencepiece
+
+        self.model = sentencepiece.SentencePieceProcessor(model_file=path)
+        pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
+        self.bytes = [bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.size = np.array([len(b) for b in self.bytes])
+        self.cut = re.compile("(?s).+" if any("▁" in p.lstrip("▁") for p in pieces) else " +[^ ]*")
+        self._clear()
+
+    def _clear(self) -> None:
+        self.place: dict[str, int] = {}
+        self.chars = 0
+        self.count, self.start, self.ids, self.spelt = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
+
+    def _learn(self, words: list[str]) -> None:
+        # The model puts a space before what it encodes; a space alone is a piece of its own.
+        ids = self.model.encode([w[1:] for w in words], num_threads=1)
+        ids = [i if len(w) > 1 else [self.model.piece_to_id("▁")] for w, i in zip(words, ids)]
+        count = np.fromiter(map(len, ids), np.int64, len(ids))
+        spelt = [b"".join(map(self.bytes.__getitem__, i)) == w.encode() for w, i in zip(words, ids)]
+        self.place.update(zip(words, range(len(self.place), len(self.place) + len(words))))
+        self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(count) - count])
+        self.count = np.concatenate([self.count, count])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.int64, int(count.sum()))])
+        self.spelt = np.concatenate([self.spelt, np.array(spelt, bool)])
+        self.chars += sum(map(len, words))
+
+    def encode(self, spaced: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all texts, which start with a space or are empty; how many each text has; and
+        whether they spell it."""
+        if self.chars > CHARS_KEPT:
+            self._clear()
+        words = [self.cut.findall(t) for t in spaced]
+        flat = list(chain.from_iterable(words))
+        if new := [w for w in set(flat) if w not in self.place]:
+            self._learn(new)
+        place = np.fromiter(map(self.place.__getitem__, flat), np.int64, len(flat))
+        upto = np.concatenate([[0], np.cumsum(self.count[place])])
+        ids = self.ids[np.repeat(self.start[place] - upto[:-1], self.count[place]) + np.arange(upto[-1])]
+        edge = np.concatenate([[0], np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))])
+        wrong = np.concatenate([[0], np.cumsum(~self.spelt[place])])
+        return ids, np.diff(upto[edge]), np.diff(wrong[edge]) == 0
+
+
 class TokenPair:
     """Encodes texts with a byte-level vocabulary and with a sentencepiece model."""
 
     def __init__(self, path: str, other: str):
-        import sentencepiece
-
         self.table = PieceTable(path)
         self.table.special = []  # their strings are ordinary text here
         vocab = self.table.library.get_vocab(with_added_tokens=True)
         self.size = np.zeros(max(vocab.values()) + 1, np.int64)
         for token, i in vocab.items():
             self.size[i] = len(token)  # one character stands for each byte
-        self.model = sentencepiece.SentencePieceProcessor(model_file=other)
-        pieces = range(self.model.get_piece_size())
-        self.other_bytes = [self._bytes(i) for i in pieces]
-        self.other_size = np.array([len(b) for b in self.other_bytes])
+        self.words = WordTable(other)
+        self.other_size = self.words.size
         # The four ways a token can end in a written group list.
-        self.written = [f"{i}{mark}" for ids, marks in ((range(len(self.size)), ",|"), (pieces, ",;")) for mark in marks for i in ids]
-
-    def _bytes(self, i: int) -> bytes:
-        piece = self.model.id_to_piece(i)
-        return bytes([int(piece[3:5], 16)]) if self.model.is_byte(i) else piece.replace("▁", " ").encode()
+        numbers = (range(len(self.size)), ",|"), (range(len(self.other_size)), ",;")
+        self.written = [f"{i}{mark}" for ids, marks in numbers for mark in marks for i in ids]
 
-    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        """Both token sequences of each text; both are empty if one does not spell the text."""
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all texts on both sides, and how many each text has of them; none on either side
+        if one does not spell the text."""
         spaced = [" " + t if t else "" for t in texts]
-        ours, theirs = list(self.table.encode(spaced)), self.model.encode(texts, num_threads=1)
-        none = np.zeros(0, np.int64)
-        for i, (text, ids) in enumerate(zip(spaced, theirs)):
-            raw = text.encode()
-            same = raw and b"".join(map(self.other_bytes.__getitem__, ids)) == raw and self.size[ours[i]].sum() == len(raw)
-            ours[i], theirs[i] = (ours[i].astype(np.int64), np.array(ids, np.int64)) if same else (none, none)
-        return ours, theirs
+        b, n_b, same = self.words.encode(spaced)
+        ours = [ids if s else ids[:0] for ids, s in zip(self.table.encode(spaced), same)]
+        n_a = np.fromiter(map(len, ours), np.int64, len(ours))
+        return np.concatenate(ours).astype(np.int64), n_a, b[np.repeat(same, n_b)], np.where(same, n_b, 0)
 
 
 @lru_cache(maxsize=1)
@@ -126,9 +171,7 @@ def linked_pairs(group_a: np.ndarray, a: np.ndarray, group_b: np.ndarray, b: np.
 
 def _aligned(tokens: TokenPair, texts: list[str]) -> tuple[dict[str, list], np.ndarray, np.ndarray]:
     """Per text its numbers of tokens, groups and links and its written groups; then all linked pairs."""
-    ours, theirs = tokens.encode(texts)
-    n_a, n_b = (np.fromiter(map(len, side), np.int64, len(texts)) for side in (ours, theirs))
-    a, b = np.concatenate(ours), np.concatenate(theirs)
+    a, n_a, b, n_b = tokens.encode(texts)
     last = last_tokens(np.cumsum(tokens.size[a]), np.cumsum(tokens.other_size[b])) - len(a)
     ends = last[len(a) :] == np.arange(len(b))
     group = np.cumsum(ends) - ends
