@@ -30,7 +30,7 @@ from panelkit.llm.tokens import PieceTable, text_parts, vocabulary_path
 from panelkit.sources import read_table, run_dir, write_table
 
 OTHER_VOCABULARY = "piece_bpe_32k.model"
-BYTES_AT_ONCE = 1 << 19
+BYTES_AT_ONCE = 1 << 18
 LINKS_IN_BLOCK = 1 << 19
 PAIRS_AT_ONCE = 1 << 22
 
