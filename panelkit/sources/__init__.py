@@ -1,6 +1,7 @@
 """Sources and sinks: landed Parquet tables, headed CSV feeds under declared contracts,
 wide day-column files, hand-kept lookups, and CSV extracts."""
 
+from panelkit.sources.contracts import FEEDS, LOOKUPS
 from panelkit.sources.feeds import (
     HOSPITAL_DAILY,
     limit_rows,
@@ -11,12 +12,17 @@ from panelkit.sources.feeds import (
     table_path,
     typed,
 )
+from panelkit.sources.loading import column_profile, load_feeds
 from panelkit.sources.sinks import cut_lineage, run_dir, shared_dir, write_extract, write_table
 
 __all__ = [
+    "FEEDS",
     "HOSPITAL_DAILY",
+    "LOOKUPS",
+    "column_profile",
     "cut_lineage",
     "limit_rows",
+    "load_feeds",
     "read_feed",
     "read_lookup",
     "read_table",

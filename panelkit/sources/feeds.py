@@ -30,7 +30,7 @@ HOSPITAL_DAILY = {
     "critical_staffing_shortage_today_yes": "bigint",
 }
 
-MISSING_TOKENS = ("NA",)
+MISSING_TOKENS = ("NA", "")
 
 
 def table_path(root: str, name: str) -> str:
@@ -46,11 +46,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def typed(col: Column, type_name: str) -> Column:
     """Convert a text cell to ``type_name``; unparseable text gives NULL.
 
-    Counts go through ``double`` when the text is not a plain integer, so ``12.0``
-    reads as 12 rather than NULL.
+    Counts go through ``decimal`` when the text is not a plain integer, so ``12.0``
+    reads as 12 rather than NULL, and large ids keep every digit.
     """
     if type_name in ("bigint", "long", "int", "integer"):
-        return F.coalesce(col.try_cast("bigint"), col.try_cast("double").try_cast("bigint"))
+        return F.coalesce(col.try_cast("bigint"), col.try_cast("decimal(38,9)").try_cast("bigint"))
     if type_name == "date":
         return col.try_cast("date")
     return col.try_cast(type_name)
@@ -72,7 +72,7 @@ def read_feed(
     Columns bind by header name (any order); empty cells and the ``missing`` tokens
     are NULL; codes stay text so leading zeros survive.
     """
-    raw = spark.read.csv(path, header=True, inferSchema=False, escape='"', multiLine=False)
+    raw = spark.read.csv(path, header=True, inferSchema=False, escape='"', multiLine=True)
     absent = [c for c in contract if c not in raw.columns]
     if absent:
         raise ValueError(f"feed {path} lacks contract columns {absent}")
@@ -87,7 +87,7 @@ def _typed_sql(name: str, type_name: str, missing: Sequence[str]) -> str:
     tokens = ", ".join("'" + t.replace("'", "\\'") + "'" for t in missing)
     cell = f"CASE WHEN {ident} IN ({tokens}) THEN NULL ELSE {ident} END" if tokens else ident
     if type_name in ("bigint", "long", "int", "integer"):
-        expr = f"coalesce(try_cast({cell} AS BIGINT), try_cast(try_cast({cell} AS DOUBLE) AS BIGINT))"
+        expr = f"coalesce(try_cast({cell} AS BIGINT), try_cast(try_cast({cell} AS DECIMAL(38,9)) AS BIGINT))"
     else:
         expr = f"try_cast({cell} AS {type_name.upper()})"
     return f"{expr} AS {ident}"
@@ -106,7 +106,7 @@ def read_wide(
     column of ``value_type``, kept in file order.  The conversions are handed to Spark
     as one SQL projection, since the file may have a thousand or more columns.
     """
-    raw = spark.read.csv(path, header=True, inferSchema=False, escape='"')
+    raw = spark.read.csv(path, header=True, inferSchema=False, escape='"', multiLine=True)
     absent = [c for c in id_contract if c not in raw.columns]
     if absent:
         raise ValueError(f"file {path} lacks identifier columns {absent}")
