@@ -9,9 +9,9 @@ holds at most one row per calendar day however large the feed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelkit.functions import as_column, pct_change
@@ -22,6 +22,44 @@ def series_window(keys: Sequence[str], order: Sequence[Column | str]) -> WindowS
     return Window.partitionBy(*keys).orderBy(*order)
 
 
+BLOCK_DAYS = 364
+
+
+def over_blocks(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    columns: Mapping[str, Callable[[WindowSpec], Column]],
+    overlap: int,
+    date: str = "date",
+    block_days: int = BLOCK_DAYS,
+) -> DataFrame:
+    """Add window columns that look back at most ``overlap`` rows, without gathering a series in one task.
+
+    Each series is cut into blocks of ``block_days`` days, and every block also gets the last
+    ``overlap`` rows before it, from as many earlier blocks as it takes.  ``columns`` maps a name to a
+    function of the window; they are added in order, and later ones may use earlier ones.  ``order``
+    must start with ``date``.  Only the ends of blocks are gathered by series.
+    """
+    number = F.coalesce(F.floor(F.unix_date(F.col(date).cast("date")) / block_days), F.lit(-(2**40)))
+    rows = df.withColumn("__block", number)
+    within = Window.partitionBy(*keys, "__block")
+    place = F.row_number().over(within.orderBy(*order))
+    ends = rows.withColumn("__place", place).withColumn("__size", F.count(F.lit(1)).over(within))
+    ends = ends.where(F.col("__size") - F.col("__place") < overlap)
+    # A later block needs this row if it starts within the next ``overlap`` of these rows.
+    opens = F.when((F.col("__place") == 1) | (F.col("__place") == F.col("__size") - overlap + 1), F.col("__block"))
+    ahead = Window.partitionBy(*keys).orderBy("__block", "__place").rowsBetween(1, overlap)
+    ends = ends.withColumn("__needed", F.collect_set(opens).over(ahead))
+    later = F.explode(F.filter("__needed", lambda b: b > F.col("__block")))
+    before = ends.select(*df.columns, later.alias("__block"), F.lit(False).alias("__own"))
+    out = rows.withColumn("__own", F.lit(True)).unionByName(before)
+    w = series_window([*keys, "__block"], order)
+    for name, column in columns.items():
+        out = out.withColumn(name, column(w))
+    return out.where("__own").drop("__block", "__own")
+
+
 def rolling_mean(c: Column | str, w: WindowSpec, k: int = 7) -> Column:
     """Trailing mean over the row and the ``k - 1`` rows before it; NULL until ``k`` rows
     exist and while any of them is NULL."""

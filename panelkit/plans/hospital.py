@@ -15,7 +15,7 @@ from panelkit.functions import add_measures, lenient_sum, strict_sum, to_day
 from panelkit.operators.aggregates import latest_date, with_total
 from panelkit.operators.filters import date_range, on_weekday, weekly_plus_latest
 from panelkit.operators.joins import name_codes
-from panelkit.operators.windows import lagged_pct_change, rolling_mean, rolling_sum, series_window
+from panelkit.operators.windows import lagged_pct_change, over_blocks, rolling_mean, rolling_sum
 from panelkit.sources import read_table
 
 # Jurisdiction codes the state dimension lacks, named in the reports (exact match).
@@ -27,6 +27,8 @@ STATE_OVERRIDES = {
 }
 NATIONAL_CODE = "US"
 CAPACITY_START = "2020-07-31"
+# A 7-row mean and the mean 7 rows earlier reach back this many rows.
+TREND_ROWS = 13
 
 CAPACITY_MEASURES = [
     "inpatient_beds",
@@ -87,15 +89,20 @@ def admissions_trend(capacity: DataFrame, saturdays_only: bool = True) -> DataFr
     Windows run over every date (rows, not days) and only then is the series thinned
     to Saturdays.  NULL place names form one series, ordered by date then code.
     """
-    w = series_window(["State"], [F.col("date"), F.col("abbr").asc_nulls_last()])
-    avg = rolling_mean("previous_day_hospitalizations", w)
-    out = capacity.select("date", "abbr", "State", avg.alias("admissions_7day_avg"))
-    out = out.withColumn("weekly_change", lagged_pct_change("admissions_7day_avg", w, 7))
+    rows = capacity.select("date", "abbr", "State", "previous_day_hospitalizations")
+    trend = smoothed_trend("previous_day_hospitalizations", "admissions_7day_avg", "weekly_change")
+    out = over_blocks(rows, ["State"], [F.col("date"), F.col("abbr").asc_nulls_last()], trend, TREND_ROWS)
+    out = out.drop("previous_day_hospitalizations")
     if saturdays_only:
         out = on_weekday(out, "date")
     return out
 
 
+def smoothed_trend(measure: str, mean: str, change: str) -> dict:
+    """Window columns: the 7-row mean of ``measure`` and its change from the mean 7 rows earlier."""
+    return {mean: lambda w: rolling_mean(measure, w), change: lambda w: lagged_pct_change(mean, w, 7)}
+
+
 def strict_total(hospital: DataFrame, col: str) -> DataFrame:
     """National daily total of ``col`` that is NULL whenever any row is NULL."""
     return (
@@ -128,29 +135,25 @@ def admissions_with_total(hospital: DataFrame) -> DataFrame:
     return out.select("date", "state", "is_total", "admissions", "n_rows")
 
 
-def admissions_series(hospital: DataFrame) -> tuple[DataFrame, object]:
-    """Adult admissions per code and day with the series window used by the trend jobs."""
+def admissions_series(hospital: DataFrame, columns: dict) -> DataFrame:
+    """Adult admissions per code and day with window columns of the series."""
     rows = hospital.select("state", to_day("date").alias("date"), F.col(ADULT).alias("value"))
-    return rows, series_window(["state"], ["date"])
+    return over_blocks(rows, ["state"], ["date"], columns, TREND_ROWS)
 
 
 def rolling_admissions_mean(hospital: DataFrame) -> DataFrame:
     """Trailing 7-row mean of adult admissions per code."""
-    rows, w = admissions_series(hospital)
-    return rows.withColumn("mean_7", rolling_mean("value", w))
+    return admissions_series(hospital, {"mean_7": lambda w: rolling_mean("value", w)})
 
 
 def rolling_admissions_sum(hospital: DataFrame) -> DataFrame:
     """Trailing 7-row sum of adult admissions per code: daily counts to weekly counts."""
-    rows, w = admissions_series(hospital)
-    return rows.withColumn("sum_7", rolling_sum("value", w).cast("bigint"))
+    return admissions_series(hospital, {"sum_7": lambda w: rolling_sum("value", w).cast("bigint")})
 
 
 def smoothed_admissions_change(hospital: DataFrame) -> DataFrame:
     """Percent change of the 7-row mean against the mean 7 rows earlier, per code."""
-    rows, w = admissions_series(hospital)
-    means = rows.withColumn("mean_7", rolling_mean("value", w))
-    out = means.withColumn("pct_change", lagged_pct_change("mean_7", w, 7))
+    out = admissions_series(hospital, smoothed_trend("value", "mean_7", "pct_change"))
     return out.select("state", "date", "mean_7", "pct_change")
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions import null_to_zero, to_day
@@ -24,6 +24,9 @@ NETWORKS = ["COVID-NET", "FluSurv-NET", "RSV-NET", "Combined"]
 # Rate types pivoted into columns, with the column each becomes.
 RATE_TYPES = {"Crude Rate": "crude_rate", "Age adjusted Rate": "age_adjusted_rate"}
 OVERALL = "Overall"
+CRUDE = "Crude Rate"
+SERIES = ["surveillance_network", "site", "age_group", "sex", "race_ethnicity"]
+CYCLE_DAYS = 52 * 7
 
 
 def projected(respiratory: DataFrame) -> DataFrame:
@@ -78,6 +81,28 @@ def respiratory_extract(respiratory: DataFrame, networks: Sequence[str] | None =
     return pivot_categories(rows, STRATA, "surveillance_network", "weekly_rate", list(networks or reported_networks(respiratory)))
 
 
+def against_earlier_years(respiratory: DataFrame) -> DataFrame:
+    """Each week's highest crude rate per series with the number, mean and maximum of the same series'
+    rates in the same week of earlier years.
+
+    The same week lies a multiple of 52 weeks back, so weeks are numbered in a 52-week cycle and running
+    aggregates over equal positions take the place of a self-join.
+    """
+    crude = respiratory.where((F.col("rate_type") == CRUDE) & F.col("weekly_rate").isNotNull())
+    week = to_day("week_ending_date").alias("week_ending_date")
+    weeks = crude.groupBy(*SERIES, week).agg(F.max("weekly_rate").alias("weekly_rate"))
+    position = F.pmod(F.unix_date("week_ending_date"), F.lit(CYCLE_DAYS))
+    earlier = Window.partitionBy(*SERIES, position).orderBy("week_ending_date").rowsBetween(Window.unboundedPreceding, -1)
+    return weeks.select(
+        *SERIES,
+        "week_ending_date",
+        "weekly_rate",
+        F.count("weekly_rate").over(earlier).alias("n_years"),
+        F.avg("weekly_rate").over(earlier).alias("earlier_mean"),
+        F.max("weekly_rate").over(earlier).alias("earlier_max"),
+    )
+
+
 def season_peaks(respiratory: DataFrame) -> DataFrame:
     """Peak weekly rate and its earliest week per network, season and site, overall
     stratum and crude rates only."""
@@ -195,3 +220,22 @@ NULL_TO_ZERO_SQL = (
     "SELECT week_ending_date, age_group, sex, race_ethnicity, site, surveillance_network,"
     " coalesce(weekly_rate, 0.0) AS weekly_rate FROM (" + _PROJECTED + ")"
 )
+
+
+def run_respiratory_vs_earlier_years(spark: SparkSession, root: str) -> DataFrame:
+    return against_earlier_years(read_table(spark, root, "respiratory"))
+
+
+RESPIRATORY_VS_EARLIER_YEARS_SQL = """
+WITH w AS (
+  SELECT surveillance_network, site, age_group, sex, race_ethnicity, CAST(week_ending_date AS DATE) AS week_ending_date,
+    max(weekly_rate) AS weekly_rate
+  FROM respiratory WHERE rate_type = 'Crude Rate' AND weekly_rate IS NOT NULL GROUP BY ALL
+)
+SELECT a.*, count(b.weekly_rate) AS n_years, avg(b.weekly_rate) AS earlier_mean, max(b.weekly_rate) AS earlier_max
+FROM w a LEFT JOIN w b ON a.surveillance_network IS NOT DISTINCT FROM b.surveillance_network
+  AND a.site IS NOT DISTINCT FROM b.site AND a.age_group IS NOT DISTINCT FROM b.age_group
+  AND a.sex IS NOT DISTINCT FROM b.sex AND a.race_ethnicity IS NOT DISTINCT FROM b.race_ethnicity
+  AND b.week_ending_date < a.week_ending_date AND (a.week_ending_date - b.week_ending_date) % 364 = 0
+GROUP BY ALL
+"""

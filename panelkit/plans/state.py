@@ -16,15 +16,16 @@ from panelkit.functions import available_capacity, to_day
 from panelkit.operators.aggregates import latest_date
 from panelkit.operators.filters import exclude_pattern, weekly_plus_latest
 from panelkit.operators.joins import align, enrich
-from panelkit.operators.windows import lagged_pct_change, rolling_mean, series_window
+from panelkit.operators.windows import over_blocks
 from panelkit.plans.cases import WEEKLY_STATE_CASES_SQL, weekly_state_cases
 from panelkit.plans.deaths import WEEKLY_DEATHS_SQL, weekly_deaths
-from panelkit.plans.hospital import HOSPITAL_CAPACITY_SQL, hospital_capacity
+from panelkit.plans.hospital import HOSPITAL_CAPACITY_SQL, TREND_ROWS, hospital_capacity, smoothed_trend
 from panelkit.plans.testing import NATIONAL_TESTING_SQL, national_testing
 from panelkit.plans.wastewater import WASTEWATER_BY_STATE_SQL, wastewater_by_state
 from panelkit.sources import read_table
 
 REGION_PATTERN = "Region"
+LOOK_BACK_DAYS = 7
 
 PANEL_COLUMNS = [
     "date",
@@ -100,9 +101,8 @@ def state_panel(
             "icu_beds_available": available_capacity("total_staffed_adult_icu_beds", "staffed_adult_icu_bed_occupancy"),
         }
     )
-    w = series_window(["State"], [F.col("date"), F.col("abbr").asc_nulls_last()])
-    panel = panel.withColumn("new_daily_average_admissions", rolling_mean("previous_day_hospitalizations", w))
-    panel = panel.withColumn("admissions_pctchange", lagged_pct_change("new_daily_average_admissions", w, 7))
+    trend = smoothed_trend("previous_day_hospitalizations", "new_daily_average_admissions", "admissions_pctchange")
+    panel = over_blocks(panel, ["State"], [F.col("date"), F.col("abbr").asc_nulls_last()], trend, TREND_ROWS)
     return panel.select(*PANEL_COLUMNS)
 
 
@@ -115,6 +115,33 @@ def state_extract(panel: DataFrame, wastewater_raw: DataFrame, labels: bool = Tr
     return out
 
 
+def latest_indicators(panel: DataFrame, look_back: int = LOOK_BACK_DAYS) -> DataFrame:
+    """The latest known value of every indicator per state, and the last one known at least
+    ``look_back`` days before it.
+
+    Rows are reduced to the largest value per state and day first.  What is then gathered for an
+    indicator is one value per day, however many rows the panel has, so one pass serves all
+    indicators, and a later row without a value never hides an earlier one.
+    """
+    indicators = PANEL_COLUMNS[2:]
+    days = panel.where(F.col("State").isNotNull() & F.col("date").isNotNull()).groupBy("State", "date")
+    daily = days.agg(*[F.max(c).cast("double").alias(c) for c in indicators])
+    known = [F.when(F.col(c).isNotNull(), F.struct("date", F.col(c).alias("value"))) for c in indicators]
+    states = daily.groupBy("State").agg(*[F.collect_list(k).alias(c) for k, c in zip(known, indicators)])
+    each = F.array(*[F.struct(F.lit(c).alias("indicator"), F.col(c).alias("known"), F.array_max(c).alias("latest")) for c in indicators])
+    rows = states.select("State", F.inline(each)).where(F.col("latest").isNotNull())
+    earlier = F.array_max(F.filter("known", lambda k: k["date"] <= F.date_sub(F.col("latest.date"), look_back)))
+    rows = rows.withColumn("earlier", earlier)
+    return rows.select(
+        "State",
+        "indicator",
+        F.col("latest.date").alias("latest_date"),
+        F.col("latest.value").alias("value"),
+        F.col("earlier.date").alias("previous_date"),
+        F.col("earlier.value").alias("previous_value"),
+    )
+
+
 def sort_positions(panel: DataFrame) -> DataFrame:
     """Where each (date, State) starts in the panel sorted by date, then State with
     NULL last, and how many rows it has.
@@ -160,6 +187,10 @@ def run_state_extract(spark: SparkSession, root: str) -> DataFrame:
     return state_extract(build_state_panel(spark, root), read_table(spark, root, "wastewater"))
 
 
+def run_latest_indicators(spark: SparkSession, root: str) -> DataFrame:
+    return latest_indicators(build_state_panel(spark, root))
+
+
 def run_sort_nulls_last(spark: SparkSession, root: str) -> DataFrame:
     return sort_positions(build_state_panel(spark, root))
 
@@ -219,6 +250,21 @@ FROM l
 """
 )
 
+LATEST_INDICATORS_SQL = (
+    "WITH p AS (" + STATE_PANEL_SQL + "), v AS (\n"
+    + "\nUNION ALL ".join(
+        f"SELECT State, '{c}' AS indicator, date, CAST(max({c}) AS DOUBLE) AS value FROM p WHERE State IS NOT NULL AND {c} IS NOT NULL GROUP BY ALL"
+        for c in PANEL_COLUMNS[2:]
+    )
+    + """), l AS (SELECT State, indicator, max(date) AS latest_date FROM v GROUP BY ALL),
+e AS (SELECT State, indicator, max(date) AS previous_date FROM v JOIN l USING (State, indicator) WHERE date <= latest_date - 7 GROUP BY ALL)
+SELECT l.State, l.indicator, latest_date, v.value, previous_date, w.value AS previous_value
+FROM l JOIN v ON v.State = l.State AND v.indicator = l.indicator AND v.date = latest_date
+LEFT JOIN e ON e.State = l.State AND e.indicator = l.indicator
+LEFT JOIN v w ON w.State = l.State AND w.indicator = l.indicator AND w.date = previous_date
+"""
+)
+
 SORT_NULLS_LAST_SQL = (
     "WITH p AS (" + STATE_PANEL_SQL + """),
 g AS (SELECT date, State, count(*) AS n_rows FROM p GROUP BY ALL)

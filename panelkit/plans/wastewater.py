@@ -10,7 +10,7 @@ any per-site window, so no task ever holds more than one site-calendar.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions import pad_code, recode, saturday_on_or_after, to_day
@@ -28,6 +28,8 @@ CITY_PROGRAMMES = {"New York City": "New York", "Houston": "Texas"}
 NATION = "United States"
 CALENDAR_AS_OF = "2023-09-30"
 FEED_ROW_CAP = 1_000_000
+TREND_DAYS = 28
+FLAT = 1e-9
 
 
 def valid_rows(wastewater: DataFrame) -> DataFrame:
@@ -169,6 +171,29 @@ def filled_change(wastewater: DataFrame, direction: str) -> DataFrame:
     return daily.select("key_plot_id", "date", "ptc_15d", filled.alias("filled"))
 
 
+def site_trends(wastewater: DataFrame, days: int = TREND_DAYS) -> DataFrame:
+    """Whether each site's levels rose or fell over the ``days`` days that end on its own last valid day.
+
+    Rows are summed per site and day first, so a window over a site holds one row per day.  Sites
+    without valid rows stay, with nothing but a count of 0.
+    """
+    valid = F.coalesce(F.col("percentile") <= PERCENTILE_MAX, F.lit(False))
+    change = F.when(valid, F.col("ptc_15d"))
+    daily = wastewater.groupBy("key_plot_id", to_day("date_end").alias("date")).agg(
+        F.max(valid).alias("valid"), F.sum(change).alias("total"), F.count(change).alias("n")
+    )
+    latest = F.max(F.when(F.col("valid"), F.col("date"))).over(Window.partitionBy("key_plot_id"))
+    recent = F.col("date") > F.date_sub("latest_date", days)
+    sites = daily.withColumn("latest_date", latest).groupBy("key_plot_id", "latest_date").agg(
+        F.coalesce(F.sum(F.when(recent, F.col("n"))), F.lit(0)).alias("n_values"), F.sum(F.when(recent, F.col("total"))).alias("total")
+    )
+    mean = F.when(F.col("n_values") > 0, F.col("total") / F.col("n_values"))
+    rows = sites.select("key_plot_id", "latest_date", "n_values", mean.alias("mean_change"))
+    flat = F.abs("mean_change") <= FLAT
+    direction = F.when(flat, F.lit("flat")).when(F.col("mean_change") > 0, F.lit("up")).when(F.col("mean_change") < 0, F.lit("down"))
+    return rows.withColumn("direction", direction)
+
+
 def capped_rows(wastewater: DataFrame, n: int = FEED_ROW_CAP) -> DataFrame:
     """The first ``n`` rows by site, sample date and percentile (NULL last)."""
     rows = wastewater.select("key_plot_id", "date_end", "percentile")
@@ -324,6 +349,10 @@ def run_fill_backward(spark: SparkSession, root: str) -> DataFrame:
     return filled_change(read_table(spark, root, "wastewater"), "up")
 
 
+def run_wastewater_site_trend(spark: SparkSession, root: str) -> DataFrame:
+    return site_trends(read_table(spark, root, "wastewater"))
+
+
 def run_limit_rows(spark: SparkSession, root: str) -> DataFrame:
     return capped_rows(read_table(spark, root, "wastewater"))
 
@@ -557,3 +586,15 @@ SELECT reporting_jurisdiction, CAST(date_trunc('month', CAST(date_end AS DATE))
   count(*) AS n_rows, count(DISTINCT key_plot_id) AS n_sites
 FROM wastewater GROUP BY 1, 2
 """
+
+WASTEWATER_SITE_TREND_SQL = """
+WITH v AS (SELECT key_plot_id, CAST(date_end AS DATE) AS date, ptc_15d FROM wastewater WHERE percentile <= 100),
+l AS (SELECT key_plot_id, max(date) AS latest_date FROM v GROUP BY 1),
+m AS (
+  SELECT v.key_plot_id, any_value(latest_date) AS latest_date, count(ptc_15d) AS n_values, avg(ptc_15d) AS mean_change
+  FROM v JOIN l ON v.key_plot_id = l.key_plot_id AND date > latest_date - 28 GROUP BY 1
+)
+SELECT s.key_plot_id, latest_date, coalesce(n_values, 0) AS n_values, mean_change,
+  CASE WHEN abs(mean_change) <= 1e-9 THEN 'flat' WHEN mean_change > 0 THEN 'up' WHEN mean_change < 0 THEN 'down' END AS direction
+FROM (SELECT DISTINCT key_plot_id FROM wastewater) s LEFT JOIN m ON s.key_plot_id = m.key_plot_id
+"""
