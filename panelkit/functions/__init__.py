@@ -11,6 +11,7 @@ from panelkit.functions.exprs import (
     composite_key,
     concat_label,
     day_header_sql,
+    header_day,
     lenient_sum,
     null_to_zero,
     pad_code,
@@ -31,6 +32,7 @@ __all__ = [
     "composite_key",
     "concat_label",
     "day_header_sql",
+    "header_day",
     "lenient_sum",
     "null_to_zero",
     "pad_code",

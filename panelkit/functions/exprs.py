@@ -7,6 +7,8 @@ value rule of every computation once, so the pipelines can stay declarative.
 
 from __future__ import annotations
 
+import datetime as dt
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -143,3 +145,12 @@ def parse_day_header(c: ColumnOrName, prefix: str = "d_") -> Column:
     pattern = "^" + prefix + r"(\d{1,2})_(\d{1,2})_(\d{2})$"
     body = F.when(text.rlike(pattern), F.regexp_replace(text, "^" + prefix, ""))
     return F.try_to_date(body, "M_d_yy")
+
+
+def header_day(header: str, prefix: str = "d_") -> dt.date | None:
+    """The date that :func:`parse_day_header` gives for one column name, for plans made from a schema."""
+    found = re.fullmatch(re.escape(prefix) + r"(\d{1,2})_(\d{1,2})_(\d{2})", header)
+    try:
+        return dt.date(2000 + int(found[3]), int(found[1]), int(found[2])) if found else None
+    except ValueError:
+        return None

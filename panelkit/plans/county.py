@@ -14,15 +14,27 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelkit.functions import concat_label, pad_code, parse_day_header, rate_to_count, shift_date, to_day
+from panelkit.functions import (
+    concat_label,
+    header_day,
+    pad_code,
+    parse_day_header,
+    rate_to_count,
+    recode,
+    saturday_on_or_after,
+    shift_date,
+    strict_sum,
+    to_day,
+)
 from panelkit.operators.aggregates import latest_date, with_total
-from panelkit.operators.calendar import calendar
 from panelkit.operators.filters import weekly_plus_latest
-from panelkit.operators.joins import small_side
+from panelkit.operators.geo import nearest_places
+from panelkit.operators.joins import name_codes, small_side
 from panelkit.operators.reshape import day_columns, sql_text, unpivot_dates
 from panelkit.operators.windows import fill_backward, fill_forward, lagged_pct_change, rolling_sum, series_window
+from panelkit.plans.cases import CITY_CODES
 from panelkit.plans.wastewater import WASTEWATER_BY_COUNTY_SQL, wastewater_by_county
-from panelkit.sources import read_table, run_dir, write_table
+from panelkit.sources import cut_lineage, read_table, run_dir, write_table
 
 CUTOVER = "2023-05-05"
 LEGACY_SHIFT_DAYS = 2
@@ -195,9 +207,8 @@ def long_cases(wide: DataFrame, spread_by: str = "fips_code") -> DataFrame:
 
 
 def day_headers(wide: DataFrame) -> DataFrame:
-    """Every day header of the file with the date it names."""
-    headers = unpivoted_cases(wide).select(F.col("day_header").alias("header")).distinct()
-    return headers.select("header", parse_day_header("header").alias("date"))
+    """Every day header of the file with the date it names, also for a file without places."""
+    return header_dates(wide).withColumnRenamed("day_header", "header")
 
 
 def daily_increments(wide: DataFrame) -> DataFrame:
@@ -210,9 +221,9 @@ def daily_increments(wide: DataFrame) -> DataFrame:
 def weekly_county_cases(wide: DataFrame, as_of: str = CASES_AS_OF) -> DataFrame:
     """Weekly new cases per county on every Saturday up to ``as_of``: the county spine.
 
-    Per county, daily increments and their 7-row sums are computed over every day,
-    then the series is thinned to Saturdays and completed with the Saturdays it lacks
-    (generated directly in 7-day steps rather than as days to be discarded).
+    Per county, daily increments and their 7-row sums are computed over every day, then the series
+    is thinned to Saturdays.  Every county has the file's days, so the Saturdays that are missing
+    up to ``as_of`` are known from the header and appended to each county without a join.
     """
     rows = long_cases(wide).where(F.col("fips_code").isNotNull())
     w = series_window(["fips_code"], ["date", "uid"])
@@ -220,13 +231,84 @@ def weekly_county_cases(wide: DataFrame, as_of: str = CASES_AS_OF) -> DataFrame:
     daily = rows.select("fips_code", "date", "uid", inc.alias("increment"))
     weekly = daily.select("fips_code", "date", rolling_sum("increment", w).alias("new_cases"))
     saturdays = weekly.where(F.dayofweek("date") == F.lit(7))
+    out = saturdays.select("date", "fips_code", F.col("new_cases").cast("bigint").alias("new_cases"))
+    days = {day for day in map(header_day, wide_day_columns(wide)) if day}
+    span = range((dt.date.fromisoformat(as_of) - min(days)).days + 1) if days else ()
+    missing = [day for day in (min(days) + dt.timedelta(n) for n in span) if day.isoweekday() == 6 and day not in days]
+    if not missing:
+        return out
     places = wide.select(pad_code("fips").alias("fips_code")).where(F.col("fips_code").isNotNull()).distinct()
-    # Every place has a row for every header, so each series starts on the earliest header date.
-    first = header_dates(wide).agg(F.min("date")).scalar()
-    starts = places.select("fips_code", first.alias("date"))
-    spine = calendar(starts, ["fips_code"], "date", as_of, weekday=7)
-    out = spine.join(saturdays, ["fips_code", "date"], "full")
-    return out.select("date", "fips_code", F.col("new_cases").cast("bigint").alias("new_cases"))
+    return out.unionByName(places.select(F.explode(F.lit(missing)).alias("date"), "fips_code", F.lit(None).cast("bigint").alias("new_cases")))
+
+
+def weekly_growth(wide: DataFrame, days: int = 7) -> DataFrame:
+    """Growth of each place's cumulative cases over the ``days`` days up to each day: province_state,
+    date, growth, without days whose growth is unknown.
+
+    Each difference is taken between two columns of a row, before the file is made long, so no series
+    is sorted and only pairs of days that the file has become rows.
+    """
+    column = {header_day(c): c for c in wide_day_columns(wide)}
+    pairs = [(day, column[day], column.get(day - dt.timedelta(days))) for day in column if day]
+    cells = [f"named_struct('date', DATE'{day}', 'growth', CAST(`{now}` - `{then}` AS BIGINT))" for day, now, then in pairs if then]
+    if not cells:
+        return wide.selectExpr("province_state", "DATE(NULL) AS date", "0L AS growth").limit(0)
+    return wide.selectExpr("province_state", f"inline(array({', '.join(cells)}))").where(F.col("growth").isNotNull())
+
+
+def cases_reconciliation(cases: DataFrame, states: DataFrame, wide: DataFrame) -> DataFrame:
+    """Each state's published weekly new cases beside the growth of the county file over the same week.
+
+    ``n_places`` counts the state's rows in the county file and ``n_missing`` those without a growth for
+    the week.  The difference is county minus state, and missing if either count is.
+    """
+    published = name_codes(
+        cases.distinct().withColumn("state", recode("state", CITY_CODES)), "state", states, "state_code", "state_name", "state_name", drop_unknown=True
+    )
+    weeks = published.groupBy(to_day("end_date").alias("date"), "state_name").agg(strict_sum("new_cases").cast("bigint").alias("state_new_cases"))
+    growth = weekly_growth(wide).groupBy("date", F.col("province_state").alias("state_name")).agg(
+        F.sum("growth").alias("county_new_cases"), F.count("growth").alias("known")
+    )
+    places = wide.groupBy(F.col("province_state").alias("state_name")).agg(F.count(F.lit(1)).alias("places"))
+    rows = weeks.join(growth, ["date", "state_name"], "left").join(places, "state_name", "left")
+    n_places = F.coalesce("places", F.lit(0))
+    return rows.select(
+        "date",
+        "state_name",
+        "state_new_cases",
+        "county_new_cases",
+        n_places.alias("n_places"),
+        (n_places - F.coalesce("known", F.lit(0))).alias("n_missing"),
+        (F.col("county_new_cases") - F.col("state_new_cases")).alias("difference"),
+    )
+
+
+def county_places(wide: DataFrame) -> DataFrame:
+    """Every county of the wide case file with its location: fips_code, lat, lon.  A code with several
+    rows lies where the row with the smallest uid does; pseudo-places are left out."""
+    rows = wide.select(pad_code("fips").alias("fips_code"), "uid", "lat", "lon")
+    rows = rows.where(F.col("fips_code").isNotNull() & ~F.substring("fips_code", 1, 2).isin("80", "90"))
+    first = rows.groupBy("fips_code").agg(F.min(F.struct("uid", "lat", "lon")).alias("first"))
+    return first.select("fips_code", "first.lat", "first.lon")
+
+
+def filled_wastewater(wide: DataFrame, county_ww: DataFrame) -> DataFrame:
+    """A weekly wastewater level for every county: its own, or else that of the nearest county with one.
+
+    Weeks end on Saturday, and a county's level is the mean of its daily means.  Every county has a row
+    for each week in which any county has a level.
+    """
+    places = county_places(wide)
+    week = saturday_on_or_after("date").alias("week_end")
+    levels = county_ww.groupBy(week, F.col("countyfips_wastewater").alias("fips_code")).agg(F.avg("cdc_wastewater_percentile").alias("wastewater_percentile"))
+    levels = cut_lineage(levels.join(places, "fips_code"))
+    weeks = levels.agg(F.collect_set("week_end")).scalar()
+    missing = places.withColumn("week_end", F.explode(weeks)).join(levels.select("week_end", "fips_code"), ["week_end", "fips_code"], "left_anti")
+    near = nearest_places(missing, levels, "fips_code", "week_end")
+    own = levels.select("week_end", "fips_code", F.col("fips_code").alias("source_fips"), F.lit(0.0).alias("distance_km"), "wastewater_percentile")
+    source = levels.select("week_end", F.col("fips_code").alias("source_fips"), "wastewater_percentile")
+    filled = near.withColumnRenamed("nearest", "source_fips").join(source, ["week_end", "source_fips"], "left")
+    return own.unionByName(filled)
 
 
 def land_county_cases(wide: DataFrame, out_path: str) -> DataFrame:
@@ -406,6 +488,15 @@ def run_weekly_county_cases(spark: SparkSession, root: str) -> DataFrame:
     return weekly_county_cases(read_table(spark, root, "county_cases_wide"))
 
 
+def run_cases_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return cases_reconciliation(read_table(spark, root, "state_cases"), read_table(spark, root, "state_names"), read_table(spark, root, "county_cases_wide"))
+
+
+def run_county_wastewater_filled(spark: SparkSession, root: str) -> DataFrame:
+    ww = wastewater_by_county(read_table(spark, root, "wastewater"), read_table(spark, root, "site_county"))
+    return filled_wastewater(read_table(spark, root, "county_cases_wide"), ww)
+
+
 def run_county_state_rollup(spark: SparkSession, root: str) -> DataFrame:
     return county_state_rollup(run_weekly_county_cases(spark, root), read_table(spark, root, "state_names"))
 
@@ -555,6 +646,45 @@ FROM cal FULL JOIN sat ON cal.fips_code = sat.fips_code AND cal.date = sat.date
 """
 )
 
+CASES_RECONCILIATION_SQL = (
+    "WITH l AS (SELECT uid, " + _HEADER_DATE.format(h="day_header") + """ AS date, CAST(cases AS BIGINT) AS cases, province_state
+  FROM (SELECT * FROM county_cases_wide UNPIVOT INCLUDE NULLS (cases FOR day_header IN (COLUMNS(* EXCLUDE (""" + _WIDE_IDS + """)))))),
+s AS (
+  SELECT CAST(c.end_date AS DATE) AS date, n.state_name,
+    CASE WHEN count(new_cases) = count(*) THEN CAST(sum(new_cases) AS BIGINT) END AS state_new_cases
+  FROM (SELECT DISTINCT * FROM state_cases) c
+  JOIN state_names n ON upper(n.state_code) = upper(CASE WHEN c.state = 'NYC' THEN 'NY' ELSE c.state END)
+  GROUP BY ALL
+), g AS (
+  SELECT a.date, a.province_state, CAST(sum(a.cases - b.cases) AS BIGINT) AS grown, count(a.cases - b.cases) AS known
+  FROM l a JOIN l b ON a.uid = b.uid AND b.date = a.date - 7 GROUP BY ALL
+), p AS (SELECT province_state, count(*) AS places FROM county_cases_wide GROUP BY ALL)
+SELECT s.date, s.state_name, state_new_cases, grown AS county_new_cases, coalesce(places, 0) AS n_places,
+  coalesce(places, 0) - coalesce(known, 0) AS n_missing, grown - state_new_cases AS difference
+FROM s LEFT JOIN g ON g.date = s.date AND g.province_state = s.state_name LEFT JOIN p ON p.province_state = s.state_name
+"""
+)
+
+COUNTY_WASTEWATER_FILLED_SQL = (
+    "WITH ww AS (" + WASTEWATER_BY_COUNTY_SQL + "), r AS (SELECT " + _PAD.format(c="fips") + """ AS fips_code, uid, lat, lon FROM county_cases_wide),
+p AS (
+  SELECT fips_code, arg_min(lat, uid) AS lat, arg_min(lon, uid) AS lon FROM r
+  WHERE fips_code IS NOT NULL AND substr(fips_code, 1, 2) NOT IN ('80', '90') GROUP BY 1
+), l AS (
+  SELECT CAST(ww.date + CAST(6 - dayofweek(ww.date) AS INTEGER) AS DATE) AS week_end, p.*, avg(cdc_wastewater_percentile) AS level
+  FROM ww JOIN p ON ww.countyfips_wastewater = p.fips_code GROUP BY ALL
+), w AS (SELECT DISTINCT week_end FROM l),
+d AS (
+  SELECT w.week_end, p.fips_code, l.fips_code AS source_fips, l.level, CASE WHEN l.fips_code = p.fips_code THEN 0.0 ELSE
+    2 * 6371 * asin(least(1, sqrt(pow(sin(radians(l.lat - p.lat) / 2), 2)
+      + cos(radians(l.lat)) * cos(radians(p.lat)) * pow(sin(radians(l.lon - p.lon) / 2), 2)))) END AS distance_km
+  FROM w CROSS JOIN p JOIN l ON l.week_end = w.week_end
+)
+SELECT week_end, fips_code, source_fips, distance_km, level AS wastewater_percentile FROM d
+QUALIFY row_number() OVER (PARTITION BY week_end, fips_code ORDER BY source_fips <> fips_code, distance_km, source_fips) = 1
+"""
+)
+
 COUNTY_STATE_ROLLUP_SQL = (
     "WITH wc AS (" + WEEKLY_COUNTY_CASES_SQL + """),
 r AS (SELECT wc.*, s.state_name FROM wc JOIN state_names s ON substr(wc.fips_code, 1, 2) = s.state_fips)

@@ -127,46 +127,22 @@ def read_lookup(
     return df.select(F.col(key).cast("string").alias(key), F.col(value).cast("string").alias(value))
 
 
-TOP_K_MAX = 100_000
-
-
-def limit_rows(df: DataFrame, n: int, order_by: Sequence[Column], top_k_max: int = TOP_K_MAX) -> DataFrame:
+def limit_rows(df: DataFrame, n: int, order_by: Sequence[Column]) -> DataFrame:
     """Opt-in row cap: the first ``n`` rows in a stated order (not an arbitrary subset).
 
-    A small ``n`` is a top-k (each partition keeps its best ``n`` rows before one task
-    merges them).  A large ``n`` would send partitions x ``n`` rows to that one task,
-    so instead the rows are range-partitioned and sorted across the cluster, each
-    row's global position is its position in its partition plus the sizes of the
-    partitions before it (one count per partition reaches the driver), and rows past
-    ``n`` are dropped where they are.
+    Rows are dealt into ranges of the order, and the ranges are counted.  Ranges before the one in
+    which row ``n`` lies are kept whole, later ones dropped, and only that one range is ordered.  One
+    count per range reaches the driver.  The ranges are checkpointed, because they come from a sample
+    that another run would draw differently.
     """
-    if n <= top_k_max:
-        return df.orderBy(*order_by).limit(n)
-    spark = df.sparkSession
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ranged = (
-        df.repartitionByRange(parts, *order_by)
-        .sortWithinPartitions(*order_by)
-        .withColumn("__part", F.spark_partition_id())
-        .withColumn("__id", F.monotonically_increasing_id())
-    )
     from panelkit.sources.sinks import cut_lineage
 
-    ranged = cut_lineage(ranged)
-    sizes = sorted((r["__part"], r["count"]) for r in ranged.groupBy("__part").count().collect())
-    offsets, total = [], 0
-    for part, size in sizes:
-        offsets.append((part, total))
-        total += size
-    parts_sql = "array(" + ", ".join(str(p) for p, _ in offsets) + ")"
-    starts_sql = "array(" + ", ".join(f"CAST({o} AS BIGINT)" for _, o in offsets) + ")"
-    offset_df = F.broadcast(
-        spark.range(len(offsets)).selectExpr(
-            f"element_at({parts_sql}, CAST(id + 1 AS INT)) AS __part",
-            f"element_at({starts_sql}, CAST(id + 1 AS INT)) AS __offset",
-        )
-    )
-    # Ids are consecutive within a partition and start at partition_index << 33.
-    in_part = F.col("__id") - F.shiftleft(F.col("__part").cast("bigint"), 33)
-    numbered = ranged.join(offset_df, "__part").withColumn("__pos", F.col("__offset") + in_part + F.lit(1))
-    return numbered.where(F.col("__pos") <= F.lit(n)).drop("__part", "__id", "__offset", "__pos")
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = cut_lineage(df.repartitionByRange(parts, *order_by).withColumn("__range", F.spark_partition_id()))
+    before = 0
+    for last, size in sorted(ranged.groupBy("__range").count().collect()):
+        if before + size >= n:
+            whole = ranged.where(F.col("__range") < last)
+            return whole.unionAll(ranged.where(F.col("__range") == last).orderBy(*order_by).limit(n - before)).drop("__range")
+        before += size
+    return ranged.drop("__range")

@@ -5,6 +5,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from panelkit.plans.respiratory import respiratory_extract
@@ -78,15 +79,15 @@ def test_limit_rows_takes_first_in_order(spark):
     assert got == [(1, 2.0), (1, None), (2, 1.0)]
 
 
-def test_large_limit_uses_partition_offsets_and_matches_top_k(spark):
+@pytest.mark.parametrize("n", [0, 1, 1234, 4999, 5000, 9000])
+def test_limit_equals_a_global_sort(spark, n):
     df = spark.range(0, 5000).select(
         (F.col("id") % 97).alias("k"), F.when(F.col("id") % 5 == 0, None).otherwise(F.col("id")).alias("p")
     )
     order = [F.col("k"), F.col("p").asc_nulls_last()]
-    small = limit_rows(df, 1234, order, top_k_max=10_000)
-    large = limit_rows(df, 1234, order, top_k_max=10)
-    assert large.count() == 1234
-    assert large.exceptAll(small).count() == 0 and small.exceptAll(large).count() == 0
+    plain, got = df.orderBy(*order).limit(n), limit_rows(df, n, order)
+    assert got.count() == min(n, 5000)
+    assert got.exceptAll(plain).count() == 0
 
 
 def test_extract_keeps_text_unchanged(spark, tmp_path):
