@@ -13,6 +13,7 @@ from panelkit.functions.exprs import (
     day_header_sql,
     header_day,
     lenient_sum,
+    let,
     null_to_zero,
     pad_code,
     parse_day_header,
@@ -21,6 +22,7 @@ from panelkit.functions.exprs import (
     recode,
     saturday_on_or_after,
     shift_date,
+    sorted_median,
     strict_sum,
     to_day,
 )
@@ -34,6 +36,7 @@ __all__ = [
     "day_header_sql",
     "header_day",
     "lenient_sum",
+    "let",
     "null_to_zero",
     "pad_code",
     "parse_day_header",
@@ -42,6 +45,7 @@ __all__ = [
     "recode",
     "saturday_on_or_after",
     "shift_date",
+    "sorted_median",
     "strict_sum",
     "to_day",
 ]

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -154,3 +154,16 @@ def header_day(header: str, prefix: str = "d_") -> dt.date | None:
         return dt.date(2000 + int(found[3]), int(found[1]), int(found[2])) if found else None
     except ValueError:
         return None
+
+
+def sorted_median(c: ColumnOrName) -> Column:
+    """Median of a sorted array, the mean of the middle two for an even number."""
+    values = as_column(c)
+    low, high = F.floor((F.size(values) + 1) / 2), F.floor(F.size(values) / 2) + 1
+    return (F.element_at(values, low.cast("int")) + F.element_at(values, high.cast("int"))) / 2
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` uses it.  Without it the
+    optimizer may copy an expensive value into every use, even for each element of an array."""
+    return F.element_at(F.transform(F.array(value), body), 1)

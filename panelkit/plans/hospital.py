@@ -8,10 +8,10 @@ missing) except COVID inpatient beds, which skip missing reports.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelkit.functions import add_measures, lenient_sum, strict_sum, to_day
+from panelkit.functions import add_measures, lenient_sum, saturday_on_or_after, strict_sum, to_day
 from panelkit.operators.aggregates import latest_date, with_total
 from panelkit.operators.filters import date_range, on_weekday, weekly_plus_latest
 from panelkit.operators.joins import name_codes
@@ -98,6 +98,29 @@ def admissions_trend(capacity: DataFrame, saturdays_only: bool = True) -> DataFr
     return out
 
 
+def admission_surges(capacity: DataFrame) -> DataFrame:
+    """Every surge of admissions per state: the longest runs of weeks whose level lies above the state's
+    usual one, with their peak.
+
+    A level is the mean of a week's known values and the usual level the median of all weeks.  Weeks
+    without a value are passed over.  Days are reduced to weeks before any window, so a window over a
+    state holds one row per week.
+    """
+    rows = capacity.where(F.col("State").isNotNull()).distinct()
+    week = saturday_on_or_after("date").alias("week")
+    weeks = rows.groupBy("State", week).agg(F.avg("previous_day_hospitalizations").alias("level")).where(F.col("level").isNotNull())
+    usual = F.median("level").over(Window.partitionBy("State"))
+    weeks = weeks.withColumn("usual_level", usual).withColumn("above", F.col("level") > F.col("usual_level"))
+    # All weeks of a surge have seen the same number of ordinary weeks.
+    ordinary = F.count(F.when(~F.col("above"), 1)).over(Window.partitionBy("State").orderBy("week"))
+    surges = weeks.withColumn("ordinary", ordinary).where("above").groupBy("State", "ordinary", "usual_level")
+    peak = F.max_by(F.struct("week", "level"), F.struct("level", -F.unix_date("week")))
+    found = surges.agg(F.min("week").alias("start_week"), F.max("week").alias("end_week"), F.count(F.lit(1)).alias("n_weeks"), peak.alias("peak"))
+    return found.select(
+        "State", "start_week", "end_week", "n_weeks", F.col("peak.week").alias("peak_week"), F.col("peak.level").alias("peak_level"), "usual_level"
+    )
+
+
 def smoothed_trend(measure: str, mean: str, change: str) -> dict:
     """Window columns: the 7-row mean of ``measure`` and its change from the mean 7 rows earlier."""
     return {mean: lambda w: rolling_mean(measure, w), change: lambda w: lagged_pct_change(mean, w, 7)}
@@ -477,3 +500,21 @@ FROM hospital_daily
 DAY_OF_WEEK_SQL = """
 SELECT DISTINCT CAST(date AS DATE) AS date, CAST(dayofweek(CAST(date AS DATE)) + 1 AS INTEGER) AS weekday FROM hospital_daily
 """
+
+
+def run_admission_surges(spark: SparkSession, root: str) -> DataFrame:
+    return admission_surges(run_hospital_capacity(spark, root))
+
+
+ADMISSION_SURGES_SQL = (
+    "WITH h AS (" + HOSPITAL_CAPACITY_SQL + """), w AS (
+  SELECT State, CAST(date + CAST(6 - dayofweek(date) AS INTEGER) AS DATE) AS week, avg(previous_day_hospitalizations) AS level
+  FROM (SELECT DISTINCT * FROM h WHERE State IS NOT NULL) GROUP BY ALL HAVING avg(previous_day_hospitalizations) IS NOT NULL
+), u AS (SELECT State, median(level) AS usual_level FROM w GROUP BY 1),
+n AS (SELECT w.*, usual_level, row_number() OVER (PARTITION BY w.State ORDER BY week) AS i FROM w JOIN u ON w.State = u.State),
+a AS (SELECT *, i - row_number() OVER (PARTITION BY State ORDER BY week) AS surge FROM n WHERE level > usual_level)
+SELECT State, min(week) AS start_week, max(week) AS end_week, count(*) AS n_weeks, min(week) FILTER (level = top) AS peak_week,
+  max(level) AS peak_level, any_value(usual_level) AS usual_level
+FROM (SELECT *, max(level) OVER (PARTITION BY State, surge) AS top FROM a) GROUP BY State, surge
+"""
+)

@@ -27,6 +27,7 @@ OVERALL = "Overall"
 CRUDE = "Crude Rate"
 SERIES = ["surveillance_network", "site", "age_group", "sex", "race_ethnicity"]
 CYCLE_DAYS = 52 * 7
+GROUPS = ["age_group", "sex", "race_ethnicity"]
 
 
 def projected(respiratory: DataFrame) -> DataFrame:
@@ -103,6 +104,25 @@ def against_earlier_years(respiratory: DataFrame) -> DataFrame:
     )
 
 
+def group_burden(respiratory: DataFrame) -> DataFrame:
+    """Each age, sex and race group's crude rate over a season beside that of the whole population, per
+    network and site, summed over the weeks for which both are known."""
+    crude = respiratory.where((F.col("rate_type") == CRUDE) & F.col("weekly_rate").isNotNull())
+    where = ["surveillance_network", "season", "site"]
+    weeks = crude.groupBy(*where, *GROUPS, to_day("week_ending_date").alias("week")).agg(F.max("weekly_rate").alias("rate"))
+    special = {c: ~F.col(c).eqNullSafe(F.lit(OVERALL)) for c in GROUPS}
+    n_special = sum((s.cast("int") for s in special.values()), F.lit(0))
+    whole = F.max(F.when(n_special == 0, F.col("rate"))).over(Window.partitionBy(*where, "week"))
+    dimension = F.coalesce(*[F.when(s, F.lit(c)) for c, s in special.items()])
+    name = F.when(special[GROUPS[0]], F.col(GROUPS[0])).when(special[GROUPS[1]], F.col(GROUPS[1])).otherwise(F.col(GROUPS[2]))
+    rows = weeks.select(*where, dimension.alias("dimension"), name.alias("group_name"), "rate", whole.alias("whole"), n_special.alias("special"))
+    rows = rows.where((F.col("special") == 1) & F.col("whole").isNotNull())
+    sums = rows.groupBy(*where, "dimension", "group_name").agg(
+        F.count(F.lit(1)).alias("n_weeks"), F.sum("rate").alias("group_rate"), F.sum("whole").alias("overall_rate")
+    )
+    return sums.withColumn("rate_ratio", F.when(F.col("overall_rate") != 0, F.col("group_rate") / F.col("overall_rate")))
+
+
 def season_peaks(respiratory: DataFrame) -> DataFrame:
     """Peak weekly rate and its earliest week per network, season and site, overall
     stratum and crude rates only."""
@@ -239,3 +259,25 @@ FROM w a LEFT JOIN w b ON a.surveillance_network IS NOT DISTINCT FROM b.surveill
   AND b.week_ending_date < a.week_ending_date AND (a.week_ending_date - b.week_ending_date) % 364 = 0
 GROUP BY ALL
 """
+
+
+def run_respiratory_group_burden(spark: SparkSession, root: str) -> DataFrame:
+    return group_burden(read_table(spark, root, "respiratory"))
+
+
+RESPIRATORY_GROUP_BURDEN_SQL = """
+WITH r AS (
+  SELECT surveillance_network, season, site, age_group, sex, race_ethnicity, CAST(week_ending_date AS DATE) AS week, max(weekly_rate) AS rate
+  FROM respiratory WHERE rate_type = 'Crude Rate' AND weekly_rate IS NOT NULL GROUP BY ALL
+), o AS (SELECT * FROM r WHERE age_group = 'Overall' AND sex = 'Overall' AND race_ethnicity = 'Overall'),
+g AS (
+  SELECT *, 'age_group' AS dimension, age_group AS group_name FROM r WHERE age_group IS DISTINCT FROM 'Overall' AND sex = 'Overall' AND race_ethnicity = 'Overall'
+  UNION ALL SELECT *, 'sex', sex FROM r WHERE age_group = 'Overall' AND sex IS DISTINCT FROM 'Overall' AND race_ethnicity = 'Overall'
+  UNION ALL SELECT *, 'race_ethnicity', race_ethnicity FROM r WHERE age_group = 'Overall' AND sex = 'Overall' AND race_ethnicity IS DISTINCT FROM 'Overall'
+)
+SELECT g.surveillance_network, g.season, g.site, dimension, group_name, count(*) AS n_weeks, sum(g.rate) AS group_rate, sum(o.rate) AS overall_rate,
+  CASE WHEN sum(o.rate) <> 0 THEN sum(g.rate) / sum(o.rate) END AS rate_ratio
+FROM g JOIN o ON g.surveillance_network IS NOT DISTINCT FROM o.surveillance_network AND g.season IS NOT DISTINCT FROM o.season
+  AND g.site IS NOT DISTINCT FROM o.site AND g.week = o.week
+GROUP BY ALL
+"""

@@ -22,10 +22,11 @@ from panelkit.plans.deaths import WEEKLY_DEATHS_SQL, weekly_deaths
 from panelkit.plans.hospital import HOSPITAL_CAPACITY_SQL, TREND_ROWS, hospital_capacity, smoothed_trend
 from panelkit.plans.testing import NATIONAL_TESTING_SQL, national_testing
 from panelkit.plans.wastewater import WASTEWATER_BY_STATE_SQL, wastewater_by_state
-from panelkit.sources import read_table
+from panelkit.sources import read_table, write_table
 
 REGION_PATTERN = "Region"
 LOOK_BACK_DAYS = 7
+TOLERANCE = 1e-9
 
 PANEL_COLUMNS = [
     "date",
@@ -142,6 +143,32 @@ def latest_indicators(panel: DataFrame, look_back: int = LOOK_BACK_DAYS) -> Data
     )
 
 
+def store_panel(panel: DataFrame, store: str, version: str) -> None:
+    """Keep a refresh's panel as ``version`` in the folder ``store``, for later refreshes to compare with."""
+    write_table(panel, f"{store.rstrip('/')}/{version}")
+
+
+def refresh_changes(spark: SparkSession, store: str, old: str, new: str) -> DataFrame:
+    """Every figure that version ``new`` of the panel added, revised or removed since version ``old``.
+
+    Both versions are reduced together to the largest value per state, day and indicator, so one
+    aggregation takes the place of a full join.
+    """
+    rows = [spark.read.parquet(f"{store.rstrip('/')}/{version}").withColumn("new", F.lit(version == new)) for version in (old, new)]
+    indicators = PANEL_COLUMNS[2:]
+    sides = [F.max(F.when(F.col("new") == side, F.col(c))).cast("double").alias(f"{c}_{side}") for c in indicators for side in (False, True)]
+    days = rows[0].unionByName(rows[1]).where(F.col("State").isNotNull()).groupBy("date", "State").agg(*sides)
+    each = [F.struct(F.lit(c).alias("indicator"), F.col(f"{c}_False").alias("old_value"), F.col(f"{c}_True").alias("new_value")) for c in indicators]
+    figures = days.select("date", "State", F.inline(F.array(*each)))
+    before, after = F.col("old_value"), F.col("new_value")
+    change = (
+        F.when(before.isNull() & after.isNotNull(), F.lit("added"))
+        .when(before.isNotNull() & after.isNull(), F.lit("removed"))
+        .when(F.abs(after - before) > TOLERANCE * F.greatest(F.abs(before), F.abs(after)), F.lit("revised"))
+    )
+    return figures.select("date", "State", "indicator", change.alias("change"), before, after).where(F.col("change").isNotNull())
+
+
 def sort_positions(panel: DataFrame) -> DataFrame:
     """Where each (date, State) starts in the panel sorted by date, then State with
     NULL last, and how many rows it has.
@@ -166,12 +193,12 @@ def sort_positions(panel: DataFrame) -> DataFrame:
     )
 
 
-def build_state_panel(spark: SparkSession, root: str) -> DataFrame:
-    """The state panel from the landed tables."""
+def build_state_panel(spark: SparkSession, root: str, hospital: DataFrame | None = None, wastewater: DataFrame | None = None) -> DataFrame:
+    """The state panel from the landed tables, or from other deliveries of the daily feeds."""
     states = read_table(spark, root, "state_names")
-    ww = read_table(spark, root, "wastewater")
+    ww = wastewater or read_table(spark, root, "wastewater")
     return state_panel(
-        hospital_capacity(read_table(spark, root, "hospital_daily"), states),
+        hospital_capacity(hospital or read_table(spark, root, "hospital_daily"), states),
         weekly_deaths(read_table(spark, root, "death_counts")),
         wastewater_by_state(ww),
         national_testing(read_table(spark, root, "test_positivity")),

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelkit.functions import pad_code, recode, saturday_on_or_after, to_day
+from panelkit.functions import let, pad_code, recode, saturday_on_or_after, sorted_median, to_day
 from panelkit.operators.aggregates import with_total
 from panelkit.operators.calendar import complete_dates
 from panelkit.operators.filters import is_valid_percentile, valid_range
@@ -30,6 +30,11 @@ CALENDAR_AS_OF = "2023-09-30"
 FEED_ROW_CAP = 1_000_000
 TREND_DAYS = 28
 FLAT = 1e-9
+OUTLIER_DAYS = 30
+OUTLIER_NEIGHBOURS = 10
+OUTLIER_TIMES = 3.0
+# Turns a median distance from the median into the standard deviation of normally spread values.
+MAD_TO_DEVIATION = 1.4826
 
 
 def valid_rows(wastewater: DataFrame) -> DataFrame:
@@ -194,6 +199,65 @@ def site_trends(wastewater: DataFrame, days: int = TREND_DAYS) -> DataFrame:
     return rows.withColumn("direction", direction)
 
 
+def change_outliers(wastewater: DataFrame, days: int = OUTLIER_DAYS, least: int = OUTLIER_NEIGHBOURS, times: float = OUTLIER_TIMES) -> DataFrame:
+    """Changes that lie far outside what the same site measured on other days up to ``days`` days away.
+
+    ``usual`` is the median of at least ``least`` such values and ``spread`` their scaled median distance
+    from it; a value more than ``times`` the spread away is returned.  Repeats count once.
+    """
+    rows = valid_rows(wastewater).where(F.col("ptc_15d").isNotNull())
+    values = rows.select("key_plot_id", to_day("date_end").alias("date"), "ptc_15d").distinct()
+    site = Window.partitionBy("key_plot_id").orderBy(F.unix_date("date"))
+    near = F.concat(*[F.collect_list("ptc_15d").over(site.rangeBetween(*ends)) for ends in ((-days, -1), (1, days))])
+
+    def spread(near: Column, usual: Column) -> Column:
+        return F.lit(MAD_TO_DEVIATION) * sorted_median(F.sort_array(F.transform(near, lambda x: F.abs(x - usual))))
+
+    def measures(near: Column) -> Column:
+        return let(sorted_median(near), lambda usual: F.struct(usual.alias("usual"), spread(near, usual).alias("spread")))
+
+    found = values.withColumn("near", near).where(F.size("near") >= least)
+    found = found.withColumn("m", let(F.sort_array("near"), measures))
+    away = F.abs(F.col("ptc_15d") - F.col("m.usual")) > times * F.col("m.spread")
+    return found.where(away).select("key_plot_id", "date", "ptc_15d", F.size("near").cast("bigint").alias("n_neighbours"), "m.usual", "m.spread")
+
+
+def county_worklist(wastewater: DataFrame, site_county: DataFrame) -> DataFrame:
+    """Sites whose hand-kept county repair is ``missing``, ``conflicting``, ``unneeded`` or for an ``unknown``
+    site.
+
+    Both tables are reduced to one row per site and county code before they meet, so repeats cost
+    nothing and no join is needed.
+    """
+    none = F.lit(None).cast("date").alias("last_date")
+    reported = wastewater.groupBy("key_plot_id", pad_code("county_fips").alias("code")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.lit(0).alias("listed"), F.max(to_day("date_end")).alias("last_date")
+    )
+    listed = site_county.select("key_plot_id", pad_code("sup_fips").alias("code"), F.lit(0).cast("bigint").alias("n_rows"), F.lit(1).alias("listed"), none)
+    codes = reported.unionAll(listed.distinct()).groupBy("key_plot_id", "code").agg(
+        F.sum("n_rows").alias("n_rows"), F.max("listed").alias("listed"), F.max("last_date").alias("last_date")
+    )
+    known = F.col("code").isNotNull()
+    own = F.when(known & (F.col("n_rows") > 0), F.col("code"))
+    sites = codes.groupBy("key_plot_id").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.coalesce(F.sum(F.when(~known, F.col("n_rows"))), F.lit(0)).alias("n_without_county"),
+        F.count(F.when(known & (F.col("listed") == 1), 1)).alias("n_listed"),
+        F.when(F.count(own) == 1, F.max(own)).alias("reported_county"),
+        F.max("last_date").alias("last_date"),
+        F.count("code").alias("n_codes"),
+    )
+    lacking, has_list = F.col("n_without_county") > 0, F.col("n_listed") > 0
+    problem = (
+        F.when(F.col("n_rows") == 0, F.lit("unknown"))
+        .when(~lacking & has_list, F.lit("unneeded"))
+        .when(lacking & ~has_list, F.lit("missing"))
+        .when(lacking & has_list & (F.col("n_codes") > 1), F.lit("conflicting"))
+    )
+    rows = sites.withColumn("problem", problem).where(F.col("problem").isNotNull())
+    return rows.select("key_plot_id", "problem", "n_rows", "n_without_county", "n_listed", "reported_county", "last_date")
+
+
 def capped_rows(wastewater: DataFrame, n: int = FEED_ROW_CAP) -> DataFrame:
     """The first ``n`` rows by site, sample date and percentile (NULL last)."""
     rows = wastewater.select("key_plot_id", "date_end", "percentile")
@@ -598,3 +662,45 @@ SELECT s.key_plot_id, latest_date, coalesce(n_values, 0) AS n_values, mean_chang
   CASE WHEN abs(mean_change) <= 1e-9 THEN 'flat' WHEN mean_change > 0 THEN 'up' WHEN mean_change < 0 THEN 'down' END AS direction
 FROM (SELECT DISTINCT key_plot_id FROM wastewater) s LEFT JOIN m ON s.key_plot_id = m.key_plot_id
 """
+
+
+def run_wastewater_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return change_outliers(read_table(spark, root, "wastewater"))
+
+
+def run_site_county_worklist(spark: SparkSession, root: str) -> DataFrame:
+    return county_worklist(read_table(spark, root, "wastewater"), read_table(spark, root, "site_county"))
+
+
+WASTEWATER_OUTLIERS_SQL = """
+WITH v AS (SELECT DISTINCT key_plot_id, CAST(date_end AS DATE) AS date, ptc_15d FROM wastewater WHERE percentile <= 100 AND ptc_15d IS NOT NULL),
+n AS (
+  SELECT a.key_plot_id, a.date, a.ptc_15d, b.ptc_15d AS near, median(b.ptc_15d) OVER w AS usual, count(*) OVER w AS n_neighbours
+  FROM v a JOIN v b ON a.key_plot_id IS NOT DISTINCT FROM b.key_plot_id AND a.date <> b.date AND abs(a.date - b.date) <= 30
+  WINDOW w AS (PARTITION BY a.key_plot_id, a.date, a.ptc_15d)
+)
+SELECT key_plot_id, date, ptc_15d, n_neighbours, usual, 1.4826 * median(abs(near - usual)) AS spread
+FROM n WHERE n_neighbours >= 10 GROUP BY ALL HAVING abs(ptc_15d - usual) > 3 * (1.4826 * median(abs(near - usual)))
+"""
+
+_CODE = "CASE WHEN length(regexp_replace({c}, '\\.0$', '')) < 5 THEN lpad(regexp_replace({c}, '\\.0$', ''), 5, '0') ELSE regexp_replace({c}, '\\.0$', '') END"
+
+SITE_COUNTY_WORKLIST_SQL = (
+    "WITH w AS (SELECT key_plot_id, " + _CODE.format(c="county_fips") + " AS code, CAST(date_end AS DATE) AS date FROM wastewater),\n"
+    "l AS (SELECT DISTINCT key_plot_id, " + _CODE.format(c="sup_fips") + """ AS code FROM site_county),
+k AS (SELECT key_plot_id FROM w UNION SELECT key_plot_id FROM l),
+s AS (
+  SELECT k.key_plot_id,
+    (SELECT count(*) FROM w WHERE w.key_plot_id = k.key_plot_id) AS n_rows,
+    (SELECT count(*) FROM w WHERE w.key_plot_id = k.key_plot_id AND code IS NULL) AS n_without_county,
+    (SELECT count(code) FROM l WHERE l.key_plot_id = k.key_plot_id) AS n_listed,
+    (SELECT CASE WHEN count(DISTINCT code) = 1 THEN max(code) END FROM w WHERE w.key_plot_id = k.key_plot_id) AS reported_county,
+    (SELECT max(date) FROM w WHERE w.key_plot_id = k.key_plot_id) AS last_date,
+    (SELECT count(DISTINCT code) FROM (SELECT key_plot_id, code FROM w UNION SELECT * FROM l) c WHERE c.key_plot_id = k.key_plot_id) AS n_codes
+  FROM k
+)
+SELECT key_plot_id, CASE WHEN n_rows = 0 THEN 'unknown' WHEN n_without_county = 0 THEN 'unneeded' WHEN n_listed = 0 THEN 'missing' ELSE 'conflicting' END AS problem,
+  n_rows, n_without_county, n_listed, reported_county, last_date
+FROM s WHERE n_rows = 0 OR (n_without_county = 0 AND n_listed > 0) OR (n_without_county > 0 AND (n_listed = 0 OR n_codes > 1))
+"""
+)
