@@ -10,7 +10,6 @@ from panelkit.functions.exprs import (
     available_capacity,
     composite_key,
     concat_label,
-    day_header_sql,
     header_day,
     lenient_sum,
     let,
@@ -33,7 +32,6 @@ __all__ = [
     "available_capacity",
     "composite_key",
     "concat_label",
-    "day_header_sql",
     "header_day",
     "lenient_sum",
     "let",

@@ -129,15 +129,6 @@ def saturday_on_or_after(c: ColumnOrName) -> Column:
     return F.date_add(day, 7 - F.dayofweek(day))
 
 
-def day_header_sql(h: str, prefix: str = "d_") -> str:
-    """SQL text parsing the header ``h`` (an SQL expression) like :func:`parse_day_header`."""
-    pattern = "^" + prefix + r"[0-9]{1,2}_[0-9]{1,2}_[0-9]{2}$"
-    return (
-        f"CASE WHEN {h} RLIKE '{pattern}' "
-        f"THEN try_to_date(regexp_replace({h}, '^{prefix}', ''), 'M_d_yy') END"
-    )
-
-
 def parse_day_header(c: ColumnOrName, prefix: str = "d_") -> Column:
     """Parse a day column header such as ``d_1_22_20`` (month_day_two-digit year) into a
     date in 20YY; anything else gives NULL."""

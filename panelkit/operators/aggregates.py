@@ -61,8 +61,3 @@ def latest_date(df: DataFrame, col: str, name: str = "latest") -> DataFrame:
     rather than collecting to the driver.
     """
     return df.agg(F.max(col).alias(name))
-
-
-def first_date(df: DataFrame, keys: Sequence[str], col: str, name: str = "first_date") -> DataFrame:
-    """Smallest ``col`` per group: where each group's calendar starts."""
-    return df.groupBy(*keys).agg(F.min(col).alias(name))

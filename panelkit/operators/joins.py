@@ -1,8 +1,8 @@
 """Joins for panels and dimensions.
 
-Lookups (the state dimension, the hand-kept site table) are broadcast only after a
-bounded row count proves they are small; past the bound the join falls back to a
-shuffle join that adaptive execution can still convert or split at run time.
+Lookups (the state dimension, the hand-kept site table) carry no broadcast hint: the planner
+broadcasts a side whose size in bytes is below its threshold, and adaptive execution converts or
+splits the other joins at run time.
 Panel alignment is a full outer join with NULL-safe keys, because a missing place
 must meet a missing place the way the report's text keys did.
 """
@@ -14,20 +14,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_MAX_ROWS = 200_000
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it is cheap even when the table
-    turns out to be large; in that case the frame is returned unhinted and the planner
-    picks a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def null_safe_on(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
     """Join condition ``left.a <=> right.b AND ...`` for the given column pairs."""
     cond = None
@@ -99,7 +85,7 @@ def repair_key(
     two rows), and unmatched rows appear once.
     """
     out = out or col
-    lk = small_side(lookup.select(F.col(on).alias("__lk_on"), F.col(lookup_col).alias("__lk_val")))
+    lk = lookup.select(F.col(on).alias("__lk_on"), F.col(lookup_col).alias("__lk_val"))
     joined = df.join(lk, df[on] == lk["__lk_on"], "left")
     return joined.withColumn(out, F.coalesce(F.col(col), F.col("__lk_val"))).drop("__lk_on", "__lk_val")
 
@@ -120,9 +106,7 @@ def name_codes(
     top and win over the dimension.  Unknown codes keep their rows with a NULL name,
     unless ``drop_unknown``, which turns the lookup into an inner join.
     """
-    lk = small_side(
-        dim.select(F.upper(F.col(dim_code)).alias("__code"), F.col(dim_name).alias("__name"))
-    )
+    lk = dim.select(F.upper(F.col(dim_code)).alias("__code"), F.col(dim_name).alias("__name"))
     how = "inner" if drop_unknown else "left"
     joined = df.join(lk, F.upper(df[code_col]) == lk["__code"], how)
     name = F.col("__name")

@@ -29,9 +29,9 @@ from panelkit.functions import (
 from panelkit.operators.aggregates import latest_date, with_total
 from panelkit.operators.filters import weekly_plus_latest
 from panelkit.operators.geo import nearest_places
-from panelkit.operators.joins import name_codes, small_side
+from panelkit.operators.joins import name_codes
 from panelkit.operators.reshape import day_columns, sql_text, unpivot_dates
-from panelkit.operators.windows import fill_backward, fill_forward, lagged_pct_change, rolling_sum, series_window
+from panelkit.operators.windows import fill_backward, fill_forward, increments, lagged_pct_change, rolling_sum, series_window
 from panelkit.plans.cases import CITY_CODES
 from panelkit.plans.wastewater import WASTEWATER_BY_COUNTY_SQL, wastewater_by_county
 from panelkit.sources import cut_lineage, read_table, run_dir, write_table
@@ -215,7 +215,7 @@ def daily_increments(wide: DataFrame) -> DataFrame:
     """Daily new cases per place: first difference of the cumulative series."""
     rows = long_cases(wide, spread_by="uid").select("uid", "date", "cases")
     w = series_window(["uid"], ["date"])
-    return rows.withColumn("increment", F.col("cases") - F.lag("cases", 1).over(w))
+    return rows.withColumn("increment", increments("cases", w))
 
 
 def weekly_county_cases(wide: DataFrame, as_of: str = CASES_AS_OF) -> DataFrame:
@@ -227,8 +227,7 @@ def weekly_county_cases(wide: DataFrame, as_of: str = CASES_AS_OF) -> DataFrame:
     """
     rows = long_cases(wide).where(F.col("fips_code").isNotNull())
     w = series_window(["fips_code"], ["date", "uid"])
-    inc = F.col("cases") - F.lag("cases", 1).over(w)
-    daily = rows.select("fips_code", "date", "uid", inc.alias("increment"))
+    daily = rows.select("fips_code", "date", "uid", increments("cases", w).alias("increment"))
     weekly = daily.select("fips_code", "date", rolling_sum("increment", w).alias("new_cases"))
     saturdays = weekly.where(F.dayofweek("date") == F.lit(7))
     out = saturdays.select("date", "fips_code", F.col("new_cases").cast("bigint").alias("new_cases"))
@@ -320,7 +319,7 @@ def land_county_cases(wide: DataFrame, out_path: str) -> DataFrame:
 def county_state_rollup(weekly: DataFrame, states: DataFrame) -> DataFrame:
     """Weekly county cases rolled up to states (by the code's state part) and the
     nation; pseudo-places and territories without a state are left out."""
-    lk = small_side(states.select(F.col("state_fips").alias("__sf"), "state_name"))
+    lk = states.select(F.col("state_fips").alias("__sf"), "state_name")
     rows = weekly.join(lk, F.substring("fips_code", 1, 2) == lk["__sf"], "inner")
     out = with_total(
         rows,

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from panelkit.functions import recode, to_day
 from panelkit.operators.filters import exclude_pattern, exclude_values
-from panelkit.operators.joins import small_side
 from panelkit.sources import read_table
 
 # Components that the combined "New York and New York City" row already covers.
@@ -63,9 +62,7 @@ def national_consistency(deaths: DataFrame, states: DataFrame) -> DataFrame:
     """
     weekly = deaths.where(F.col("group") == F.lit("weekly")).distinct()
     names = states.select(F.col("state_name").alias("__part")).distinct()
-    tagged = weekly.join(
-        small_side(names), weekly["jurisdiction_residence"] == F.col("__part"), "left"
-    )
+    tagged = weekly.join(names, weekly["jurisdiction_residence"] == F.col("__part"), "left")
     is_part = F.col("__part").isNotNull() | (F.col("jurisdiction_residence") == F.lit("New York City"))
     per_week = tagged.groupBy(to_day("data_period_end").alias("date")).agg(
         F.max(F.when(F.col("jurisdiction_residence") == F.lit(NATION), F.col("covid_deaths"))).alias("us_deaths"),

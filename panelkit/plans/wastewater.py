@@ -18,7 +18,7 @@ from panelkit.operators.aggregates import with_total
 from panelkit.operators.calendar import complete_dates
 from panelkit.operators.filters import is_valid_percentile, valid_range
 from panelkit.operators.graph import bipartite_components
-from panelkit.operators.joins import small_side
+from panelkit.operators.joins import repair_key
 from panelkit.operators.windows import fill_backward, fill_forward
 from panelkit.sources import limit_rows, read_table, run_dir, write_table
 
@@ -106,11 +106,8 @@ def repaired_counties(wastewater: DataFrame, site_county: DataFrame) -> DataFram
     """Wastewater rows with their county code normalised and, when missing, filled from
     the hand-kept site lookup.  Each matching lookup row yields its own row."""
     rows = wastewater.select("key_plot_id", to_day("date_end").alias("date"), pad_code("county_fips").alias("county_fips"))
-    lk = small_side(site_county.select(F.col("key_plot_id").alias("__site"), "sup_fips"))
-    joined = rows.join(lk, rows["key_plot_id"] == lk["__site"], "left")
-    return joined.select(
-        "key_plot_id", "date", "county_fips", F.coalesce("county_fips", "sup_fips").alias("county_repaired")
-    )
+    repaired = repair_key(rows, site_county, "key_plot_id", "county_fips", "sup_fips", out="county_repaired")
+    return repaired.select("key_plot_id", "date", "county_fips", "county_repaired")
 
 
 def wastewater_by_county(wastewater: DataFrame, site_county: DataFrame) -> DataFrame:
@@ -118,37 +115,13 @@ def wastewater_by_county(wastewater: DataFrame, site_county: DataFrame) -> DataF
     repaired from the site lookup (the replacement as read).  Unrepaired rows form one
     NULL-county group.
 
-    Valid rows are first reduced to partial sums per site, day and code, so the lookup
-    join sees one row per site-day however many raw rows a site has; a site listed
-    twice in the lookup doubles both the sums and the counts, exactly as duplicating
-    its rows would.
+    The lookup is joined first, which needs no shuffle while the lookup is small, and rows are
+    then aggregated once, combined before the shuffle.  A site listed twice in the lookup counts for
+    both counties.
     """
-    rows = valid_rows(wastewater).select(
-        "key_plot_id", to_day("date_end").alias("date"), "county_fips", "ptc_15d", "percentile"
-    )
-    # Grouping by the code as published and normalising it afterwards gives the same
-    # groups (normalising is a function of the text) with one evaluation per group.
-    partial = rows.groupBy("key_plot_id", "date", "county_fips").agg(
-        F.sum("ptc_15d").alias("s_ptc"),
-        F.count("ptc_15d").alias("n_ptc"),
-        F.sum("percentile").alias("s_pct"),
-        F.count("percentile").alias("n_pct"),
-    ).withColumn("code", pad_code("county_fips"))
-    lk = small_side(site_county.select(F.col("key_plot_id").alias("__site"), "sup_fips"))
-    joined = partial.join(lk, partial["key_plot_id"] == lk["__site"], "left")
-    county = F.coalesce("code", "sup_fips").alias("countyfips_wastewater")
-    sums = joined.groupBy("date", county).agg(
-        F.sum("s_ptc").alias("s_ptc"),
-        F.sum("n_ptc").alias("n_ptc"),
-        F.sum("s_pct").alias("s_pct"),
-        F.sum("n_pct").alias("n_pct"),
-    )
-    return sums.select(
-        "date",
-        "countyfips_wastewater",
-        F.when(F.col("n_ptc") > 0, F.col("s_ptc") / F.col("n_ptc")).alias("cdc_wastewater_percentchange"),
-        F.when(F.col("n_pct") > 0, F.col("s_pct") / F.col("n_pct")).alias("cdc_wastewater_percentile"),
-    )
+    rows = valid_rows(wastewater).select("key_plot_id", to_day("date_end").alias("date"), pad_code("county_fips").alias("code"), "ptc_15d", "percentile")
+    repaired = repair_key(rows, site_county, "key_plot_id", "code", "sup_fips", out="countyfips_wastewater")
+    return repaired.groupBy("date", "countyfips_wastewater").agg(*_mean_aggs())
 
 
 def site_calendar(wastewater: DataFrame, as_of: str = CALENDAR_AS_OF) -> DataFrame:

@@ -5,7 +5,8 @@ broadcasts, and key repair that never overrides a published code."""
 from pyspark.sql import functions as F
 
 from panelkit.operators.aggregates import with_total
-from panelkit.operators.joins import align, name_codes, repair_key, small_side
+from panelkit.operators.joins import align, name_codes, repair_key
+from panelkit.sources import read_table
 
 
 def test_align_matches_missing_places(spark):
@@ -33,11 +34,9 @@ def test_name_codes_ignores_case_and_overrides_exactly(spark):
     assert sorted(r.code for r in known.collect()) == ["AL", "al"]
 
 
-def test_small_side_broadcasts_only_below_the_bound(spark):
-    small = spark.range(10)
-    big = spark.range(100)
-    assert "BroadcastHashJoin" in spark.range(1000).join(small_side(small, 50), "id")._jdf.queryExecution().executedPlan().toString()
-    assert small_side(big, 50) is big
+def test_small_lookups_are_broadcast_without_a_hint(spark, sf0001):
+    named = name_codes(read_table(spark, sf0001, "hospital_daily"), "state", read_table(spark, sf0001, "state_names"), "state_code", "state_name", "name")
+    assert "BroadcastHashJoin" in named._jdf.queryExecution().executedPlan().toString()
 
 
 def test_repair_key_keeps_published_code_and_multiplies_listed_twice(spark):

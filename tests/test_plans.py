@@ -61,12 +61,12 @@ def test_capacity_start_date_reaches_the_scan(spark):
     assert "GreaterThanOrEqual(date,2020-07-31" in plan
 
 
-def test_county_lookup_join_sees_one_row_per_site_day(spark):
+def test_county_wastewater_is_shuffled_once(spark):
     from panelkit.plans.wastewater import run_wastewater_by_county
 
     plan = executed_plan(run_wastewater_by_county(spark, data_root("sf0.001")))
-    join_at = plan.index("BroadcastHashJoin")
-    assert "HashAggregate" in plan[join_at:], "the partial aggregate must run before the lookup join"
+    assert "BroadcastHashJoin" in plan, "the site lookup needs no shuffle"
+    assert plan.count("Exchange hashpartitioning") == 1, "only partial means of a day and county are shuffled"
 
 
 def test_hot_site_is_combined_before_any_shuffle(spark):

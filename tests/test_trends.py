@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from panelkit.operators.windows import lagged_pct_change, over_blocks, rolling_mean, series_window
 from panelkit.plans.respiratory import SERIES, against_earlier_years
-from panelkit.plans.state import PANEL_COLUMNS, latest_indicators
+from panelkit.plans.state import PANEL_COLUMNS, latest_indicators, refresh_changes, store_panel
 from panelkit.plans.wastewater import site_trends
 
 DAY = dt.date(2023, 1, 7)
@@ -66,3 +66,22 @@ def test_same_week_of_earlier_years(spark):
     df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in SERIES) + ", rate_type string, week_ending_date timestamp_ntz, weekly_rate double")
     got = [tuple(r)[6:] for r in against_earlier_years(df).orderBy("week_ending_date").collect()]
     assert got == [(1.0, 0, None, None), (9.0, 0, None, None), (3.0, 1, 1.0, 1.0), (2.0, 2, 2.0, 3.0), (4.0, 1, 9.0, 9.0)]
+
+
+def test_changes_between_two_versions_of_the_panel(spark, tmp_path):
+    def panel(rows):
+        df = spark.createDataFrame(rows, "date date, State string, inpatient_beds long, covid_pct_of_total double")
+        rest = [F.lit(None).cast("double").alias(c) for c in PANEL_COLUMNS if c not in df.columns]
+        return df.select("*", *rest).select(PANEL_COLUMNS)
+
+    store_panel(panel([(DAY, "Ohio", 5, 0.1), (DAY, "Utah", 1, None), (DAY, None, 9, 9.0)]), str(tmp_path), "a")
+    store_panel(panel([(DAY, "Ohio", 5, 0.1 + 1e-12), (DAY, "Ohio", 7, None), (DAY, "Iowa", None, 2.0)]), str(tmp_path), "b")
+    got = sorted(tuple(r)[1:] for r in refresh_changes(spark, str(tmp_path), "a", "b").collect())
+    assert got == [
+        ("Iowa", "covid_pct_of_total", "added", None, 2.0),
+        ("Ohio", "inpatient_beds", "revised", 5.0, 7.0),
+        ("Utah", "inpatient_beds", "removed", 1.0, None),
+    ]
+    store_panel(panel([(DAY, "Ohio", 5, 0.1)]), str(tmp_path), "c")
+    store_panel(panel([(DAY, "Ohio", 5, 0.1)]), str(tmp_path), "d")
+    assert refresh_changes(spark, str(tmp_path), "c", "d").count() == 0
