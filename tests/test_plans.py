@@ -69,7 +69,7 @@ def test_county_wastewater_is_shuffled_once(spark):
     assert plan.count("Exchange hashpartitioning") == 1, "only partial means of a day and county are shuffled"
 
 
-def test_hot_site_is_combined_before_any_shuffle(spark):
+def test_hot_site_is_combined_before_any_shuffle(spark, tmp_path):
     """A site holding a third of all rows must not reach one task whole: every shuffle
     of the county means carries partial aggregates, never raw rows."""
     import datetime as dt
@@ -80,8 +80,9 @@ def test_hot_site_is_combined_before_any_shuffle(spark):
     rows = [("hot" if i % 3 == 0 else f"s{i % 50}", "06037", dt.datetime(2023, 1, 1 + i % 28), float(i % 7), float(i % 90))
             for i in range(3000)]
     ww = spark.createDataFrame(rows, "key_plot_id string, county_fips string, date_end timestamp_ntz, ptc_15d double, percentile double")
-    lookup = spark.createDataFrame([("hot", "06037")], "key_plot_id string, sup_fips string")
-    plan = executed_plan(wastewater_by_county(ww, lookup))
+    # A landed table, as in the jobs: the planner knows its size.
+    spark.createDataFrame([("hot", "06037")], "key_plot_id string, sup_fips string").write.parquet(f"{tmp_path}/lookup")
+    plan = executed_plan(wastewater_by_county(ww, spark.read.parquet(f"{tmp_path}/lookup")))
     lines = plan.split("\n")
     assert any("Exchange hashpartitioning" in line for line in lines)
     for i, line in enumerate(lines):
