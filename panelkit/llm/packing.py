@@ -22,7 +22,6 @@ from bisect import bisect_left, insort
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -141,17 +140,22 @@ def pack_documents(docs: DataFrame, path: str, limit: int = SEQUENCE, group_size
     pieces = cut_lineage(cut_documents(docs, path, limit))
     groups = max(1, round(pieces.count() / group_size))
 
-    def packed(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("row", ignore_index=True)
-        where = pack(group["length"].to_numpy(), limit)
-        group["sequence_id"] = group["part"] * (1 << 32) + where
-        group["offset"] = group.groupby("sequence_id")["length"].cumsum() - group["length"]
-        return group.drop(columns=["part", "row"])
+    def packed(group: pa.Table) -> pa.Table:
+        group = group.sort_by("row")
+        length = group["length"].to_numpy()
+        where = pack(length, limit)
+        order = np.argsort(where, kind="stable")
+        before = np.cumsum(length[order]) - length[order]
+        opens = np.append(True, np.diff(where[order]) > 0)
+        offset = np.empty(len(where), np.int64)
+        offset[order] = before - before[opens][np.cumsum(opens) - 1]
+        group = group.append_column("sequence_id", pa.array(group["part"].to_numpy() * (1 << 32) + where))
+        return group.append_column("offset", pa.array(offset)).drop_columns(["part", "row"])
 
     # The saved pieces keep their places, so the row numbers are the same when a task runs again.
     dealt = pieces.withColumn("row", F.monotonically_increasing_id()).withColumn("part", F.pmod(F.xxhash64("row"), F.lit(groups)))
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
-    return dealt.groupBy("part").applyInPandas(packed, f"{schema}, sequence_id long, offset long")
+    return dealt.groupBy("part").applyInArrow(packed, f"{schema}, sequence_id long, offset long")
 
 
 def run_pack_documents(spark: SparkSession, root: str) -> DataFrame:

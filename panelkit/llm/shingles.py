@@ -45,7 +45,7 @@ def shingle_sets(texts: list[str], k: int) -> list[np.ndarray]:
     word sequence as its only shingle; a text without words has none."""
     words, first = word_hashes(texts)
     runs = words.copy()
-    for i in range(1, k):
+    for i in range(1, min(k, len(runs))):
         runs[: len(runs) - i] = mixed(runs[: len(runs) - i] * np.uint64(3) + words[i:])
     sets = []
     for at, end in zip(first[:-1].tolist(), first[1:].tolist()):

@@ -180,9 +180,10 @@ def _linked(parts: DataFrame, k: int, percent: int, rows_in_task: int) -> DataFr
 
 def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80, block_size: int = BLOCK_SIZE) -> DataFrame:
     """One row per document: doc_id, text_sha256, n_shingles, component_id (the smallest
-    doc_id of its group) and stays (true for the one text that stands for the group)."""
+    doc_id of its group, NULL only if no row of it has one) and stays (true for the one text that stands for the group)."""
     rows = cut_lineage(text_sets(docs, k, percent))
-    first = F.min(F.struct("doc_id", "text_sha256")).alias("first")
+    own = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_sha256")  # rows without an id come last
+    first = F.min(own).alias("first")
     nodes = cut_lineage(rows.where("n_shingles > 0").groupBy("node").agg(first, F.first("bands").alias("bands")))
     keyed = nodes.select("node", F.explode("bands").alias("band"))
     shared = keyed.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
@@ -222,7 +223,6 @@ def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80, block_size: i
     labels = nodes.select("node", "first").join(groups, "node", "left").join(chosen, "component", "left")
     labels = labels.select("node", F.coalesce("chosen", "first").alias("chosen"))
     out = rows.join(labels, "node", "left")
-    own = F.struct("doc_id", "text_sha256")
     return out.select(
         "doc_id",
         "text_sha256",
