@@ -8,6 +8,7 @@ executor therefore costs no more than a part of the running stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelkit.llm.decontamination import drop_contaminated
 from panelkit.llm.exact_dedup import drop_duplicates
@@ -18,10 +19,17 @@ from panelkit.llm.tokens import vocabulary_path
 from panelkit.sources import read_table, run_dir, write_table
 
 
-def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents whose language can be told; texts without letters go."""
-    found = identify_languages(docs, learn_languages(docs.select("text", "lang")), docs.columns)
-    return found.where(found["lang_pred"] != UNKNOWN).select(docs.columns)
+def known_language(spark: SparkSession, docs: DataFrame, root: str, least_score: float = 0.5) -> DataFrame:
+    """Documents in a language that the labelled ones teach; a missing ``lang`` is filled in.
+
+    Texts without letters go, and so do those for which no language is more likely than all others
+    together.  Without labelled documents no language can be told, and all texts with letters stay."""
+    model = learn_languages(docs.select("text", "lang"))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model, docs.columns, ("__language", "__share"))
+    told = found.where((F.col("__language") != UNKNOWN) & (F.col("__share") >= least_score))
+    return told.withColumn("lang", F.coalesce("lang", "__language")).select(docs.columns)
 
 
 def one_of_equal(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

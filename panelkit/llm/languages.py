@@ -3,11 +3,11 @@
 Each language has the log frequency of every known word.  A word that is not known backs off
 to the mean over its known character n-grams, the longest length that has any; a word without
 known n-grams says nothing.  The scores of all words of a text add up, and the language with
-the highest sum wins.
+the highest sum wins, of equals the first by name.
 
 Counts come from all words of all labelled texts.  Known are the words and n-grams that make up
-at least a fixed share of them, so the model has a size that does not grow with the corpus and
-can be sent to every worker.
+at least a fixed share of one language's, so rare languages keep their words, and the model has a
+size that grows with the number of languages but not with the corpus.
 
 A text that is NULL or has no letter is ``und`` with score 0, and so is every text when no
 labelled text has a letter.  Rows are judged one by one, repeated or not.
@@ -50,10 +50,12 @@ class LanguageModel:
 
 
 def _frequent(counts: DataFrame, least_share: float) -> DataFrame:
-    """Terms (kind, term) with their count by language that make up the least share of their kind."""
-    by_term = counts.groupBy("kind", "term").agg(F.sum("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang"))
-    least = counts.groupBy("kind").agg((F.sum("n") * least_share).alias("least"))
-    return by_term.join(F.broadcast(least), "kind").where("n >= least").select("kind", "term", "by_lang")
+    """Terms (kind, term) with their count by language that make up the least share of their kind
+    in at least one language."""
+    least = counts.groupBy("kind", "lang").agg((F.sum("n") * least_share).alias("least"))
+    by_lang = F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang")
+    terms = counts.join(least, ["kind", "lang"]).groupBy("kind", "term").agg(by_lang, F.max(F.col("n") >= F.col("least")).alias("known"))
+    return terms.where("known").drop("known")
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,9 +167,9 @@ def judge(model: LanguageModel, texts: list[str]) -> tuple[list[str], list[float
     )
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, keep: list[str]) -> DataFrame:
-    """The columns ``keep`` of ``docs`` with ``lang_pred`` and ``score`` (0 to 1); only ``text``
-    is looked at."""
+def identify_languages(docs: DataFrame, model: LanguageModel, keep: list[str], names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """The columns ``keep`` of ``docs``, then the language and its score (0 to 1) under ``names``;
+    only ``text`` is looked at."""
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,10 +177,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: list[str]) -
             for part, texts in text_parts(batch):
                 found, share = judge(sent.value, texts)
                 columns = [*(part.column(c) for c in keep), pa.array(found, pa.string()), pa.array(share, pa.float64())]
-                yield pa.record_batch(columns, [*keep, "lang_pred", "score"])
+                yield pa.record_batch(columns, [*keep, *names])
 
-    fields = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in keep)
-    return docs.mapInArrow(judged, f"{fields}lang_pred string, score double")
+    fields = [(c, docs.schema[c].dataType.simpleString()) for c in keep] + [(names[0], "string"), (names[1], "double")]
+    return docs.mapInArrow(judged, ", ".join(f"`{name}` {kind}" for name, kind in fields))
 
 
 def run_identify_languages(spark: SparkSession, root: str) -> DataFrame:
