@@ -1,12 +1,14 @@
 """Main text of web pages: flat text blocks, each judged by a decision tree.
 
-A page is read into blocks of running text.  A block's features are its words and link density
-and those of its neighbours, and whether its elements say that it is page furniture (a menu, a
-sidebar, an advert, reader comments) or part of an article.  The tree learns from a small table of
-labelled blocks, ``EXAMPLES`` unless another is given.
+A page is read into blocks of running text.  A block's features are its words and link density,
+those of the nearest blocks before and after it, and what the markup says: whether it is page
+furniture (a menu, a sidebar, an advert, reader comments) or part of an article.  The tree learns
+from labelled pages, ``example_pages()`` unless others are given.  Where the markup tells nothing,
+a menu gives itself away by its links, and a short line by standing behind the text and not before it.
 
 References are decoded and white space inside a block becomes one space; kept blocks are joined by
 line breaks in page order.  A NULL or empty page, or one without main text, gives an empty text.
+Repeated rows are read one by one, and an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -24,18 +27,38 @@ from panelkit.sources import read_table
 
 BLOCKS = set("address article aside blockquote body caption dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 SILENT = set("head title script style template noscript select textarea button svg iframe object".split())
+# Controls hold no text blocks, so one that is never closed ends where a block starts.
+CONTROLS = {"select", "textarea", "button"}
 FURNITURE = set("nav footer aside form dialog".split())
-# Words in an element's class, id or role that mark page furniture.
-MARK = re.compile(r"(?:^|[^a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|menu|modal|nav\w*|newsletter|notice|pagination|pager|popup|promo\w*|related|repl(?:y|ies)|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|widget)(?![a-z])")
-
-# Made-up pages to learn from; the text of a block of main text starts with "+".
-EXAMPLES = [
-    '<nav><ul><li><a href=a>Home</a><li><a href=b>News from here</a></ul></nav><article><h1>+ A title</h1><p>+ The first words of a story that goes on for a while.<p>+ Short.<p>+ It has <a href=x>one link</a> in the middle of its words.</article><footer>Copyright and some more words that are long enough to look like text.</footer>',
-    '<header><p>The name of the site</p></header><div class="ad">Buy this now, it is cheap and good and new.</div><main><h2>+ News</h2><p>+ Something was seen today.</p><ul><li>+ one thing</li><li>+ another</li></ul></main><aside><p>More stories that you may like to read on another day.</p></aside>',
-    '<div id="sidebar"><p>Words about the author, who has written for many years.</p></div><div><p>+ A page made of plain elements can hold a long text as well, with many words in a row and no link at all in them.</p><p>+ The next block is as long as the one before, so both look like the text of an article to a reader.</p></div><div><a href=1>one</a> <a href=2>two</a> <a href=3>three</a></div>',
-    '<article><header><h1>+ Head</h1></header><p>+ Body of the text.</p><p>+ <a href=q>A line that is a link</a></p><div class="comments"><p>I do not agree with this at all, and I have said so before.</p><p>Me too.</p></div></article><form><p>Leave your address here to get letters.</p></form>',
-    '<div class="cookie-notice"><p>This site keeps small files on your machine to know you again.</p></div><article><p>+ No</p><p>+ Yes, and then a longer answer that explains why.</p></article><div class="related"><a href=z>See also this</a></div><div>All rights reserved</div>',
-]
+# Words that name page furniture in an element's class, id or role, and words that may follow them.
+# In other compounds, such as "has-sidebar", "nav-open" or "related-work", they name something else.
+NAMES = "ads? advert advertisement banner breadcrumbs? comments? consent cookies? disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination pager popup promo related reply replies share sharing sidebar signup social sponsored subscribe widget"
+PLACES = "area bar body block bottom box buttons? container content form inner items? left links? list main posts? primary right secondary section slot text thread top unit wrap wrapper [0-9]+"
+MARK = re.compile(rf"(?:^|\s)(?!(?:has|no|with|without|is|hide|show)[-_])(?:\w+?[-_]+)*(?:{'|'.join(NAMES.split())})(?:[-_]+(?:{'|'.join(PLACES.split())}))*(?=\s|$)")
+CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
+
+
+def example_pages() -> list[str]:
+    """Labelled pages of many shapes; the text of a block of main text starts with "+".
+
+    Only counts matter, so all words are alike.  Every menu is combined with every ending, once
+    around an article that the markup names and once around plain elements."""
+    text = lambda n: " ".join(["word"] * n)
+    links = "".join(f"<a href=x>{text(1)}</a> " for _ in range(5))
+    remarks = "<div class=comments>" + "".join(f"<p>{text(n)}</p>" for n in (30, 1, 2, 8, 15)) + "</div>"
+    menus = ["", f"<nav>{links}</nav>", f"<div>{links}</div>", f"<ul>{links.replace('<a', '<li><a')}</ul>", f"<div class=ad>{text(9)}</div>"]
+    endings = ["", f"<footer>{text(12)}</footer>", f"<div>{text(4)}</div>", f"<div>{links}</div>", remarks]
+    named = [sizes for n in (1, 2, 4, 6, 9, 15, 60) for sizes in ([n], [n, 30, n], [30, n, n])]
+    plain = [[30], [12], [3, 40], [6, 25, 60], [4, 15, 3, 20]]
+    pages = []
+    for menu, ending in product(menus, endings):
+        for sizes in named:
+            blocks = "".join(f"<p>+{text(n)}</p>" for n in sizes)
+            pages.append(f"{menu}<article><p><a href=x>+{text(3)}</a></p>{blocks}</article>{ending}")
+            pages.append(f"{menu}<main>{blocks}{remarks}</main>{ending}")
+        for sizes in plain:
+            pages.append(menu + "".join(f"<div>+{text(n)}</div>" for n in sizes) + ending)
+    return [*pages, *(f"<p>+{text(n)}</p>" for n in (1, 2, 4, 8))]
 
 
 class Blocks(HTMLParser):
@@ -44,7 +67,8 @@ class Blocks(HTMLParser):
     def __init__(self, page: str):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, bool]] = []
-        self.silent, self.links = 0, 0
+        self.silent: list[str] = []
+        self.links = 0
         self.parts: list[str] = []
         self.linked: list[str] = []
         self.found: list[tuple[str, int, float, bool, bool]] = []
@@ -62,27 +86,30 @@ class Blocks(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in SILENT:
-            self.silent += 1
+            self.silent.append(tag)
         elif tag == "body":
-            self.silent = 0
+            self.silent = []
         elif tag == "a":
             self.links = 1
         elif tag == "br":
             self.parts.append(" ")
         if tag in BLOCKS:
             self.end_block()
+            if tag != "div":
+                self.silent = [t for t in self.silent if t not in CONTROLS]
             if self.open and self.open[-1][0] == "p":
                 self.open.pop()
             _, furniture, article = self.open[-1] if self.open else ("", False, False)
+            named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
+            marked = tag not in ("html", "body", "main") and bool(MARK.search(CAMEL.sub("-", named).lower()))
             article = article or tag in ("article", "main")
-            named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
-            furniture = furniture or tag in FURNITURE or tag == "header" and not article or bool(MARK.search(named))
+            furniture = furniture or marked or tag in FURNITURE or tag == "header" and not article
             if tag != "hr":
                 self.open.append((tag, furniture, article))
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in SILENT:
-            self.silent = max(0, self.silent - 1)
+        if tag in self.silent:
+            self.silent.remove(tag)
         elif tag == "a":
             self.links = 0
         if tag in BLOCKS:
@@ -100,14 +127,17 @@ class Blocks(HTMLParser):
 
 
 def features(blocks: list[tuple]) -> np.ndarray:
-    """Furniture, article, then words and link density of the block, the one before and the one after."""
-    own = np.array([[b[1], b[2]] for b in blocks], float).reshape(-1, 2)
-    around = np.vstack([np.zeros((1, 2)), own, np.zeros((1, 2))])
-    marks = np.array([[b[3], b[4]] for b in blocks], float).reshape(-1, 2)
-    return np.hstack([marks, own, around[:-2], around[2:]])
+    """Furniture, article, then words and link density of the block and of the nearest ones before
+    and after it.  Furniture is passed over as a neighbour."""
+    rows = np.array([[b[3], b[4], b[1], b[2]] for b in blocks], float).reshape(-1, 4)
+    around = np.zeros((len(rows), 4))
+    text = np.flatnonzero(rows[:, 0] == 0)
+    around[text[1:], :2] = rows[text[:-1], 2:]
+    around[text[:-1], 2:] = rows[text[1:], 2:]
+    return np.hstack([rows, around])
 
 
-def grow_tree(x: np.ndarray, y: np.ndarray, depth: int = 4):
+def grow_tree(x: np.ndarray, y: np.ndarray, depth: int = 8):
     """A decision tree by Gini impurity: (feature, limit, below, above), or the share of main text."""
     share = float(y.mean())
     best = len(y) * share * (1 - share)
@@ -147,7 +177,7 @@ def main_text(page: str, tree) -> str:
 
 def extract_main_text(pages: DataFrame, examples: list[str] | None = None) -> DataFrame:
     """One row per page: page_id, url, text and n_chars."""
-    tree = learn_tree(examples or EXAMPLES)
+    tree = learn_tree(examples or example_pages())
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
