@@ -33,6 +33,8 @@ from panelkit.sources import read_table
 STRIDE = 40
 DIMENSIONS = 64
 BLOCK = 2000
+TILE = 64
+TEXT_AT_ONCE = 400_000  # bytes; what is computed for them fits a processor's cache
 COSINE = 0.5
 COPIED = 0.75
 PARAPHRASED = 0.6
@@ -110,7 +112,7 @@ def latent_vectors(docs: DataFrame, vocabulary: np.ndarray, dimensions: int = DI
         random = np.random.default_rng(7).standard_normal((size, dimensions)).astype(np.float32)
         total, holds, passages = np.zeros((size, dimensions)), np.zeros(size, np.int64), 0
         for batch in batches:
-            for _, texts in text_parts(batch, size=2_000_000):
+            for _, texts in text_parts(batch, size=TEXT_AT_ONCE):
                 hashes, first = word_hashes([t.lower() for t in texts], MARKS)
                 terms, (half, base) = _terms(hashes, vocabulary), _halves(first)
                 seen = _sums(random, terms, half, base[-1])
@@ -163,13 +165,28 @@ class Searcher:
         size = len(items.vocabulary)
         terms = [np.searchsorted(items.vocabulary, w) for w in items.words]
         wanted = np.array([vectors[t].sum(axis=0) for t in terms])
-        self.wanted = wanted / np.maximum(np.linalg.norm(wanted, axis=1, keepdims=True), 1e-9)
+        self.wanted = (wanted / np.maximum(np.linalg.norm(wanted, axis=1, keepdims=True), 1e-9)).astype(np.float32)
         self.has = np.zeros((len(terms), size + 1), bool)
         for i, t in enumerate(terms):
             self.has[i, t] = True
         self.length = np.array([len(t) for t in terms])
         self.different = self.has.sum(axis=1)
 
+    def _similar(self, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of a passage and an item's part with a sufficient cosine, ordered by passage.
+        Products of TILE rows and columns are too small for numpy to start threads, which would
+        compete with the other tasks of a machine."""
+        rows = np.zeros((-(-len(passages) // TILE), TILE, passages.shape[1]), np.float32)
+        rows.reshape(-1, passages.shape[1])[: len(passages)] = passages
+        found = [np.zeros((2, 0), np.int64)]
+        for at in range(0, len(self.wanted), TILE):
+            near = np.matmul(rows, self.wanted[at : at + TILE].T) >= self.cosine
+            places = np.flatnonzero(near)
+            found.append(np.stack(np.divmod(places, near.shape[2])) + np.array([[0], [at]]))
+        passage, item = np.concatenate(found, axis=1)
+        order = np.argsort(passage, kind="stable")
+        return passage[order], item[order]
+
     def find(self, texts: list[str]) -> dict[int, dict[int, float]]:
         """For each text that holds items: their ids with the share of words in order."""
         hashes, first = word_hashes([t.lower() for t in texts], MARKS)
@@ -180,19 +197,20 @@ class Searcher:
         pair[:-1] = whose[1:] == whose[:-1]
         sums[:-1][pair[:-1]] += sums[1:][pair[:-1]]
         norm = np.linalg.norm(sums, axis=1, keepdims=True)
-        passage, item = np.nonzero(sums @ self.wanted.T >= self.cosine * np.maximum(norm, 1e-9))
+        passage, item = self._similar(sums / np.maximum(norm, 1e-9))
         edge = np.searchsorted(half, np.arange(base[-1] + 1))
         end = edge[np.minimum(np.arange(base[-1]) + 1 + pair, base[-1])]
         # Different words in common bound the words in order from above.
         terms = np.append(terms, -1)
         common = np.zeros(len(passage), np.int64)
         for at in range(0, len(passage), 20_000):
-            p, i = passage[at : at + 20_000], item[at : at + 20_000]
-            places = edge[p][:, None] + np.arange(2 * STRIDE)
-            window = np.where(places < end[p][:, None], terms[np.minimum(places, len(terms) - 1)], -1)
+            asked, which = np.unique(passage[at : at + 20_000], return_inverse=True)
+            places = edge[asked][:, None] + np.arange(2 * STRIDE)
+            window = np.where(places < end[asked][:, None], terms[np.minimum(places, len(terms) - 1)], -1)
             window.sort(axis=1)
             window[:, 1:][window[:, 1:] == window[:, :-1]] = -1
-            common[at : at + len(p)] = self.has[i[:, None], window].sum(axis=1)
+            i = item[at : at + 20_000]
+            common[at : at + len(i)] = np.count_nonzero(self.has[i[:, None], window[which]], axis=1)
         # A repeated word is seen once in the item, so its repeats are allowed for.
         able = common + (self.length - self.different)[item] >= PARAPHRASED * self.length[item]
         found: dict[int, dict[int, float]] = {}
@@ -225,7 +243,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, cosine: float = COSINE,
             def search(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
                 searcher = Searcher(*sent.value, cosine)
                 for batch in batches:
-                    for part, texts in text_parts(batch, size=1_000_000):
+                    for part, texts in text_parts(batch, size=TEXT_AT_ONCE):
                         found = searcher.find(texts)
                         at = pa.array(list(found), pa.int64())
                         ids = pa.array([sorted(f) for f in found.values()], pa.list_(pa.int64()))
