@@ -89,9 +89,10 @@ def test_repeated_strings(spark, suffixes):
     for _, b in raw:
         gone = {j for i in range(len(b) - length + 1) if seen[b[i : i + length]] > 1 for j in range(i, i + length)}
         kept = bytes(c for j, c in enumerate(b) if j not in gone)
-        want.append((len(b), len(gone), hashlib.sha256(kept).hexdigest()))
+        spans = len([j for j in gone if j - 1 not in gone])
+        want.append((len(b), len(gone), spans, len(kept), hashlib.sha256(kept).hexdigest()))
     got = repeated_passages.remove_repeats(docs, length, suffixes).collect()
-    assert sorted((r.n_bytes, r.n_removed, r.kept_sha256) for r in got) == sorted(want)
+    assert sorted((r.n_bytes, r.n_removed, r.n_spans, r.n_kept, r.kept_sha256) for r in got) == sorted(want)
 
 
 def test_languages_on_unseen_words(spark):
