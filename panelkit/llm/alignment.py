@@ -9,7 +9,8 @@ same last token.  A link between two ids is as strong as the number of documents
 Texts are tokenised once.  Each task packs its documents into blocks, which list every id pair once
 and say how often each document holds it.  Only these lists are shuffled: pairs are counted over the
 corpus after a partial sum, and the counts go back to their blocks.  A common pair therefore has one
-row a block, not one a document, and no task or driver sees all pairs.
+row a block, not one a document, and no task or driver sees all pairs.  Blocks are saved a few to a
+file, because Parquet files are written and read many rows at a time, however large the rows are.
 
 A text that is NULL or empty, or whose tokens of one side don't add up to a space and the text (a
 tokenizer may normalise), has no tokens.  Special strings inside texts are ordinary text.  Repeated
@@ -33,6 +34,7 @@ OTHER_VOCABULARY = "piece_bpe_32k.model"
 BYTES_AT_ONCE = 1 << 18
 LINKS_IN_BLOCK = 1 << 19
 PAIRS_AT_ONCE = 1 << 22
+BLOCKS_IN_FILE = 4
 
 
 class TokenPair:
@@ -218,7 +220,7 @@ def align_tokens(
     spark = docs.sparkSession
     saved = run_dir(spark, "aligned")
     rows = F.transform("rows", lambda r: r.withField("groups", keep(r["groups"])))
-    write_table(_blocks(docs, path, other, links_in_block).withColumn("rows", rows).withColumn("block", F.monotonically_increasing_id()), saved)
+    write_table(_blocks(docs, path, other, links_in_block).withColumn("rows", rows).withColumn("block", F.monotonically_increasing_id()), saved, rows_in_file=BLOCKS_IN_FILE)
     blocks = spark.read.parquet(saved)
 
     counts = blocks.select(F.inline("pairs")).groupBy("a", "b").agg(F.sum("docs").alias("n"))

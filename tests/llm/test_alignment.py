@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -95,5 +96,14 @@ def test_null_ids_and_a_very_long_text(spark, paths):
     assert len(long[0].groups.split(";")) == long[0].n_groups
 
 
+def test_blocks_are_saved_a_few_to_a_file(spark, paths, tmp_path, monkeypatch):
+    monkeypatch.setattr(alignment, "run_dir", lambda spark, name: f"{tmp_path}/{name}")
+    docs = spark.createDataFrame([(i, f"text number {i}") for i in range(40)], "doc_id long, text string").coalesce(1)
+    monkeypatch.setattr(alignment, "BYTES_AT_ONCE", 1)
+    assert alignment.align_tokens(docs, *paths, links_in_block=1).count() == 40
+    rows = [pq.ParquetFile(f).metadata.num_rows for f in tmp_path.glob("aligned/*.parquet")]
+    assert sum(rows) > 8 and max(rows) <= alignment.BLOCKS_IN_FILE
+
+
 def test_empty_table(spark, paths):
     assert alignment.align_tokens(spark.createDataFrame([], SCHEMA), *paths).count() == 0
