@@ -24,6 +24,7 @@ from panelkit.functions.exprs import (
     sorted_median,
     strict_sum,
     to_day,
+    value_key,
 )
 
 __all__ = [
@@ -46,4 +47,5 @@ __all__ = [
     "sorted_median",
     "strict_sum",
     "to_day",
+    "value_key",
 ]

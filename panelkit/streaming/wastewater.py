@@ -20,8 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelkit.functions import recode, to_day
-from panelkit.operators.joins import null_safe_on
+from panelkit.functions import recode, to_day, value_key
 from panelkit.plans.wastewater import CITY_PROGRAMMES, NATION, PERCENTILE_MAX
 from panelkit.streaming.store import (
     BATCH_COL,
@@ -163,17 +162,18 @@ def _with_sample_keys(rows: DataFrame) -> DataFrame:
 
 
 def new_distinct_rows(spark: SparkSession, batch: DataFrame, batch_id: int, history: str) -> DataFrame:
-    """Rows of ``batch`` not stored by any earlier batch (NULL equal to NULL), once each."""
-    rows = _with_sample_keys(batch.dropDuplicates())
+    """Rows of ``batch`` not stored by any earlier batch (NULL equal to NULL), once each.
+
+    Rows are compared by a 128-bit key, so that of the stored rows only keys are shuffled and sorted."""
+    keys = value_key(batch.columns, "row_key")
+    dated = _with_sample_keys(batch)
+    rows = dated.withColumns(keys).dropDuplicates()
     stored = read_store(spark, history)
-    if stored is None:
-        return rows
-    months = _batch_months(rows)
-    if not months:
-        return rows
-    prior = stored.where((F.col(BATCH_COL) < F.lit(int(batch_id))) & F.col(SAMPLE_MONTH).isin(months)).drop(BATCH_COL)
-    pairs = [(c, c) for c in rows.columns]
-    return rows.join(prior, null_safe_on(rows, prior, pairs), "left_anti")
+    months = _batch_months(dated) if stored is not None else []
+    if months:
+        prior = stored.where((F.col(BATCH_COL) < F.lit(int(batch_id))) & F.col(SAMPLE_MONTH).isin(months))
+        rows = rows.join(prior.select(*[key.alias(name) for name, key in keys.items()]), list(keys), "left_anti")
+    return rows.drop(*keys)
 
 
 def _stored_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame:

@@ -7,6 +7,7 @@ The wastewater and hospital rows here are made up for the tests.
 import datetime as dt
 import glob
 import os
+import re
 import tempfile
 import time
 
@@ -19,6 +20,7 @@ from panelkit.streaming.hospital import maintain_national_totals
 from panelkit.streaming.wastewater import (
     maintain_current_versions,
     maintain_state_means,
+    new_distinct_rows,
     store_distinct_rows,
     windowed_state_means,
 )
@@ -81,6 +83,17 @@ def test_dedup_stream_stores_each_row_once(spark):
     assert spark_rows(got) == spark_rows(everything.distinct())
 
 
+def test_stored_rows_are_joined_by_short_keys(spark):
+    work = tempfile.mkdtemp(prefix="panelkit-stream-")
+    first, second, _ = ww_batches(spark)
+    land([first], f"{work}/landing")
+    store_distinct_rows(spark, f"{work}/landing", first.schema, f"{work}/history", f"{work}/cp")
+    fresh = new_distinct_rows(spark, second, 1, f"{work}/history")
+    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Join \[row_key#\d+L, row_key_2#\d+L\], \[row_key#\d+L, row_key_2#\d+L\], LeftAnti", plan)
+    assert fresh.columns[: len(first.columns)] == first.columns and fresh.count() == 2
+
+
 def test_upsert_counts_versions_across_batches(spark):
     work = tempfile.mkdtemp(prefix="panelkit-stream-")
     frames = ww_batches(spark)
