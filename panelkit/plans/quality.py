@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.functions import to_day
+from panelkit.functions import to_day, value_key
 from panelkit.operators.windows import series_window
 from panelkit.sources import read_table
 
@@ -32,9 +32,11 @@ def duplicate_profile(df: DataFrame, table_name: str, keys: Sequence[str]) -> Da
 
     Whole rows are grouped first (copies collapse in the map-side partial aggregate,
     so a hot group of copies never reaches one task whole), then per key, then once.
+    Rows and keys are each held as 128 bits, so a task needs little memory however wide a feed is.
     """
-    whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
-    per_key = whole.groupBy(*keys).agg(
+    key, row = value_key(keys, "__key"), value_key(df.columns, "__row")
+    whole = df.select(*[c.alias(name) for name, c in (key | row).items()]).groupBy(*key, *row).agg(F.count(F.lit(1)).alias("__copies"))
+    per_key = whole.groupBy(*key).agg(
         F.count(F.lit(1)).alias("__versions"), F.sum("__copies").alias("__rows")
     )
     return per_key.agg(

@@ -4,8 +4,10 @@ broadcasts, and key repair that never overrides a published code."""
 
 from pyspark.sql import functions as F
 
+from panelkit.functions import value_key
 from panelkit.operators.aggregates import with_total
 from panelkit.operators.joins import align, name_codes, repair_key
+from panelkit.plans.quality import duplicate_profile
 from panelkit.sources import read_table
 
 
@@ -45,3 +47,21 @@ def test_repair_key_keeps_published_code_and_multiplies_listed_twice(spark):
     out = repair_key(rows, lookup, "site", "code", "fix", out="repaired")
     got = sorted((r.site, r.repaired) for r in out.collect())
     assert got == [("s1", "01001"), ("s2", "06037"), ("s2", "06059"), ("s3", None)]
+
+
+def test_value_key_tells_rows_apart_as_grouping_does(spark):
+    rows = [("a", None, 0.0), (None, "a", 0.0), ("a", None, -0.0), ("", None, 0.0), (None, None, 0.0), (None, None, None), ("ab", "", 1.0), ("a", "b", 1.0)]
+    df = spark.createDataFrame(rows, "x string, y string, z double")
+    keys = value_key(df.columns, "key")
+    assert list(keys) == ["key", "key_2"]
+    for key in keys.values():
+        assert df.select(key).distinct().count() == df.distinct().count() == 7
+
+
+def test_repeated_reports_are_counted_by_short_keys(spark):
+    rows = [("AL", 1, "x"), ("AL", 1, "x"), ("AL", 1, None), (None, 2, "x"), (None, 2, "x")]
+    profile = duplicate_profile(spark.createDataFrame(rows, "state string, day int, note string"), "reports", ["state", "day"])
+    assert [tuple(r) for r in profile.collect()] == [("reports", 5, 3, 2, 1)]
+    plan = profile._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert grouped and not any("state#" in line or "note#" in line for line in grouped)
