@@ -229,7 +229,7 @@ def _merge_current_batch(batch: DataFrame, batch_id: int, history: str, current:
     )
     stored = read_store(spark, current)
     if stored is not None:
-        months = _batch_months(touched)
+        months = _batch_months(fresh)
         prior = stored.where((F.col(BATCH_COL) < F.lit(int(batch_id))) & F.col(SAMPLE_MONTH).isin(months or [None]))
         prev = latest_per_key(prior, ["key_plot_id", SAMPLE_DATE], ["versions"])
         touched = touched.join(prev, ["key_plot_id", SAMPLE_DATE], "left")
