@@ -186,8 +186,9 @@ def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80, block_size: i
     first = F.min(own).alias("first")
     nodes = cut_lineage(rows.where("n_shingles > 0").groupBy("node").agg(first, F.first("bands").alias("bands")))
     keyed = nodes.select("node", F.explode("bands").alias("band"))
-    shared = keyed.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    blocks = bipartite_components(keyed.join(shared, "band"), "node", "band").withColumnRenamed("component", "block")
+    # A band stands for its smallest node, so that nodes with many bands in common have few links.
+    shared = keyed.groupBy("band").agg(F.count("*").alias("n"), F.min("node").alias("via")).where("n > 1").select("band", "via")
+    blocks = bipartite_components(keyed.join(shared, "band"), "node", "via").withColumnRenamed("component", "block")
 
     sizes = cut_lineage(blocks.groupBy("block").agg(F.count("*").alias("size")))
     wanted = blocks.join(sizes, "block").join(nodes.select("node", "first.*"), "node")
