@@ -95,6 +95,25 @@ def test_repeated_strings(spark, suffixes):
     assert sorted((r.n_bytes, r.n_removed, r.n_spans, r.n_kept, r.kept_sha256) for r in got) == sorted(want)
 
 
+def test_what_remains_of_repeated_texts(spark):
+    rng = random.Random(6)
+    shared = "".join(rng.choices("日本é ab", k=40))
+    made = ["one 日" + shared + "é end", "two 本" + shared + "è", "three", None, "copy " * 9, "copy " * 9, shared[:5]]
+    docs, length = documents(spark, made), 30
+    texts = [(r.doc_id, r.text or "") for r in docs.collect()]
+    seen = Counter(t.encode()[i : i + length] for _, t in texts for i in range(len(t.encode()) - length + 1))
+    want = []
+    for doc_id, text in texts:
+        b = text.encode()
+        gone = {j for i in range(len(b) - length + 1) if seen[b[i : i + length]] > 1 for j in range(i, i + length)}
+        ends = [len(text[:i].encode()) for i in range(len(text) + 1)]
+        left = "".join(c for c, low, high in zip(text, ends, ends[1:]) if gone.isdisjoint(range(low, high)))
+        spans = list(zip(sorted(j for j in gone if j - 1 not in gone), sorted(j + 1 for j in gone if j + 1 not in gone)))
+        want.append((str(doc_id), left, spans))
+    got = repeated_passages.remove_repeats(docs, length).collect()
+    assert sorted((str(r.doc_id), r.text, [tuple(s) for s in r.spans]) for r in got) == sorted(want)
+
+
 def test_languages_on_unseen_words(spark):
     rows = [("the thing is with the other", "en"), ("der mann und die frau ist nicht", "de"), (None, "en"), ("x", None)]
     model = languages.learn_languages(spark.createDataFrame(rows, "text string, lang string"))
